@@ -12,6 +12,7 @@ only on the order, and rows that tie on every column are interchangeable.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from wardcheck.workspace import checkpoint_dir
@@ -34,7 +35,10 @@ def assign_dense_ids(df: DataFrame, order_columns: list[str], start_after, id_co
     checkpoint_dir(df.sparkSession)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc_nulls_first(c) for c in order_columns]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Range bounds are sampled from the input: keep it so the sample does not recompute it.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    kept.unpersist()
     local = (ranged
              .withColumn("_part", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS_MASK))))

@@ -16,6 +16,7 @@ from wardcheck.operators.diff import ATOL, RTOL
 from wardcheck.operators.markup import document_columns
 from wardcheck.operators.transforms import small_side
 from wardcheck.plans.marts import REPORT_DAYS, REPORT_HEADERS
+from wardcheck.workspace import checkpoint_dir
 
 TYPE_HEADER = REPORT_HEADERS["facility_type"]
 DATE_HEADER = REPORT_HEADERS["visit_date"]
@@ -35,39 +36,36 @@ def _column(headers: str, columns: str, header: str) -> F.Column:
 def snapshot_history(snapshots: DataFrame, num_columns: int = 3) -> DataFrame:
     """``doc_id, rendered_at, readable, data_rows, latest_date`` per distinct document."""
     docs = snapshots.dropDuplicates(["doc_id"])
-    cols = document_columns(docs, num_columns)
+    cols = document_columns(docs, num_columns, keep=("rendered_at",))
     dates = _column("headers", "columns", DATE_HEADER)
     latest = F.array_max(F.filter(F.transform(dates, _parse_date), lambda d: d.isNotNull()))
-    meta = docs.select("doc_id", "rendered_at")
-    return (meta.join(cols, "doc_id")
-            .select("doc_id", "rendered_at", F.col("readable"),
+    return (cols.select("doc_id", "rendered_at", F.col("readable"),
                     F.when(F.col("readable"), F.size(F.col("columns")[0])).otherwise(0)
                     .cast("int").alias("data_rows"),
                     F.when(F.col("readable"), latest).alias("latest_date")))
 
 
-def typed_report_rows(docs: DataFrame, num_columns: int = 3) -> tuple[DataFrame, DataFrame]:
-    """``(rows, unreadable)``: typed report rows per document, and documents that are
-    rejected, lack a header or hold a value that does not parse.
+def typed_documents(docs: DataFrame, num_columns: int = 3) -> DataFrame:
+    """``doc_id, ok, rows``: each document's report rows typed in one pass.
 
-    Rows are ``doc_id, facility_type, visit_date, report_avg, report_text``.
+    ``rows`` is an array of ``(facility_type, visit_date, report_avg)``; ``ok`` is false
+    for documents that are rejected, lack one of the headers or hold a value that does
+    not parse.  The result is checkpointed: it is small next to the markup, and every
+    later step reads it instead of parsing the markup again.
     """
     cols = document_columns(docs, num_columns)
     typ, day, avg = (_column("headers", "columns", h) for h in (TYPE_HEADER, DATE_HEADER, AVG_HEADER))
-    shaped = cols.select("doc_id", "readable", typ.alias("_t"), day.alias("_d"), avg.alias("_a"))
-    has_all = F.col("_t").isNotNull() & F.col("_d").isNotNull() & F.col("_a").isNotNull()
-    rows = (shaped.where(F.col("readable") & has_all)
-            .select("doc_id", F.explode(F.arrays_zip("_t", "_d", "_a")).alias("r"))
-            .select("doc_id", F.col("r._t").alias("facility_type"),
-                    _parse_date(F.col("r._d")).alias("visit_date"),
-                    F.col("r._a").try_cast("decimal(38,10)").alias("report_avg"),
-                    F.col("r._a").alias("report_text")))
-    bad_values = rows.where(F.col("visit_date").isNull() | F.col("report_avg").isNull()) \
-        .select("doc_id").distinct()
-    unreadable = shaped.where(~(F.col("readable") & has_all)).select("doc_id").unionByName(bad_values) \
-        .distinct()
-    good = rows.join(unreadable, "doc_id", "left_anti")
-    return good, unreadable
+    zipped = F.arrays_zip(typ.alias("t"), day.alias("d"), avg.alias("a"))
+    typed = F.transform(zipped, lambda r: F.struct(
+        r["t"].alias("facility_type"), _parse_date(r["d"]).alias("visit_date"),
+        r["a"].try_cast("decimal(38,10)").alias("report_avg")))
+    has_all = typ.isNotNull() & day.isNotNull() & avg.isNotNull()
+    out = cols.select("doc_id", F.when(F.col("readable") & has_all, typed).alias("rows"))
+    parsed = F.forall("rows", lambda r: r["visit_date"].isNotNull() & r["report_avg"].isNotNull())
+    out = out.select("doc_id", F.coalesce(F.col("rows").isNotNull() & parsed, F.lit(False)).alias("ok"),
+                     "rows")
+    checkpoint_dir(docs.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def reconcile_reports(snapshots: DataFrame, avg_mart: DataFrame, num_columns: int = 3,
@@ -79,8 +77,9 @@ def reconcile_reports(snapshots: DataFrame, avg_mart: DataFrame, num_columns: in
     ``value_differs`` (beyond the float tolerance), ``duplicate_key`` (one row per key
     listed twice in a report) and ``unreadable`` (one row per document).
     """
-    docs = snapshots.dropDuplicates(["doc_id"])
-    rows, unreadable = typed_report_rows(docs, num_columns)
+    typed = typed_documents(snapshots.dropDuplicates(["doc_id"]), num_columns)
+    rows = typed.where("ok").select("doc_id", F.explode("rows").alias("r")).select("doc_id", "r.*")
+    unreadable = typed.where(~F.col("ok")).select("doc_id")
     keys = ["doc_id", "facility_type", "visit_date"]
     dup_keys = rows.groupBy(*keys).count().where("count > 1").select(*keys)
     single = rows.join(dup_keys, keys, "left_anti").withColumn("_in_report", F.lit(True))

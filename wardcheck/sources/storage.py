@@ -71,14 +71,14 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str,
                       sort_columns: list[str] | None = None) -> None:
     """Write a dataset partitioned by one column, replacing only the partitions present.
 
-    Rows are range-partitioned on the partition column and then the sort columns, so a
-    partition value holding a large share of the rows is spread over several tasks and
-    files instead of one, and files come out sorted.  ``dynamic`` overwrite mode keeps
-    every stored partition that the new rows do not touch.
+    Rows are rebalanced on the partition column: adaptive execution splits a partition
+    value that holds a large share of the rows over several tasks (and files) and
+    merges small ones, without a sampling pass over the input.  Files come out sorted
+    by the sort columns.  ``dynamic`` overwrite mode keeps every stored partition that
+    the new rows do not touch.
     """
     keys = [partition_column, *(sort_columns or [])]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *keys)
+    (df.hint("rebalance", partition_column)
        .sortWithinPartitions(*keys)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
