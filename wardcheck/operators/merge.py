@@ -100,24 +100,26 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
     column)``.  A natural id held by two dimension rows yields one row per match; a
     null id never matches.  The second frame lists each fact row that misses some
     dimension once, with ``unresolved`` naming the failing fact columns.
+
+    One left join per dimension serves both outputs, so the facts are joined only once
+    per dimension.  Each fact row is tagged first, so that a row repeated by a
+    multiple match on one side is listed once when the other side fails.
     """
-    resolved = facts
-    flagged = facts
-    missing = []
-    for fact_col, dim, natural, surrogate in dimensions:
-        pairs = dim.select(F.col(natural).alias("_natural"), F.col(surrogate).alias("_surrogate"))
-        pairs = small_side(pairs)
-        resolved = (resolved.join(pairs, resolved[fact_col] == pairs["_natural"], "inner")
-                    .drop(fact_col, "_natural").withColumnRenamed("_surrogate", fact_col))
-        known = small_side(dim.select(F.col(natural).alias("_known")).distinct()
-                           .withColumn(f"_has_{fact_col}", F.lit(True)))
-        flagged = (flagged.join(known, flagged[fact_col] == known["_known"], "left")
-                   .drop("_known"))
-        missing.append(F.when(F.col(f"_has_{fact_col}").isNull(), F.lit(fact_col)))
-    unresolved = (flagged.withColumn("unresolved", F.filter(F.array(*missing), lambda x: x.isNotNull()))
-                  .where(F.size("unresolved") > 0)
-                  .drop(*[f"_has_{d[0]}" for d in dimensions]))
-    return resolved.select(*facts.columns), unresolved
+    joined = facts.withColumn("_row", F.monotonically_increasing_id())
+    found = []
+    for i, (fact_col, dim, natural, surrogate) in enumerate(dimensions):
+        pairs = small_side(dim.select(F.col(natural).alias(f"_n{i}"), F.col(surrogate).alias(f"_s{i}")))
+        joined = joined.join(pairs, joined[fact_col] == pairs[f"_n{i}"], "left").drop(f"_n{i}")
+        found.append((fact_col, F.col(f"_s{i}")))
+    all_found = F.lit(True)
+    for _, s in found:
+        all_found = all_found & s.isNotNull()
+    resolved = joined.where(all_found).select(
+        *[next((s.alias(c) for fc, s in found if fc == c), F.col(c)) for c in facts.columns])
+    missing = F.filter(F.array(*[F.when(s.isNull(), F.lit(fc)) for fc, s in found]), lambda x: x.isNotNull())
+    unresolved = (joined.where(~all_found).dropDuplicates(["_row"])
+                  .select(*facts.columns, missing.alias("unresolved")))
+    return resolved, unresolved
 
 
 def cascade_delete(parent: DataFrame, children: list[tuple[DataFrame, str]],
