@@ -27,7 +27,8 @@ def _write(spark, folder, name, rows):
 
 @pytest.fixture()
 def warehouse(spark, tmp_path):
-    """Natural ids are shifted from surrogate ids, so mixing them up shows."""
+    """Invented feeds and tables, made up for the test.  Natural ids are shifted from
+    surrogate ids, so mixing them up shows."""
     folder = str(tmp_path / "wh")
     _write(spark, folder, W.SRC_FACILITIES, [
         (101, "North", "Hospital", "1 Main\nTown", "C", "S"),

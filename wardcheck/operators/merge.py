@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardcheck.functions import count_where
 from wardcheck.operators.keys import assign_dense_ids, max_id
 from wardcheck.operators.transforms import small_side
+from wardcheck.workspace import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,8 @@ def merge_insert_only(batch: DataFrame, target: DataFrame, keys: list[tuple[str,
     return inserted, rejected
 
 
-def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, str]]
-                 ) -> tuple[DataFrame, DataFrame]:
+def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, str]],
+                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Swap natural ids for surrogate ids, like inner joins, and list the unresolved rows.
 
     ``dimensions`` holds ``(fact column, dimension, natural key column, surrogate id
@@ -103,7 +104,9 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
 
     One left join per dimension serves both outputs, so the facts are joined only once
     per dimension.  Each fact row is tagged first, so that a row repeated by a
-    multiple match on one side is listed once when the other side fails.
+    multiple match on one side is listed once when the other side fails.  With
+    ``materialize`` the joined rows are checkpointed once, so the resolved rows, the
+    unresolved list and later validation do not repeat the joins.
     """
     joined = facts.withColumn("_row", F.monotonically_increasing_id())
     found = []
@@ -111,6 +114,9 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
         pairs = small_side(dim.select(F.col(natural).alias(f"_n{i}"), F.col(surrogate).alias(f"_s{i}")))
         joined = joined.join(pairs, joined[fact_col] == pairs[f"_n{i}"], "left").drop(f"_n{i}")
         found.append((fact_col, F.col(f"_s{i}")))
+    if materialize:
+        checkpoint_dir(facts.sparkSession)
+        joined = joined.checkpoint(eager=True)
     all_found = F.lit(True)
     for _, s in found:
         all_found = all_found & s.isNotNull()

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,20 +177,21 @@ def publish(marts: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each mart under ``root/<name>`` partitioned by its partition column.
 
     Partitions present in the new rows replace the stored ones; other stored partitions
-    survive.  Returns ``mart, partition_value, rows`` for the partitions written.
+    survive.  Returns ``mart, partition_value, rows`` for the partitions written.  Each
+    mart is kept (memory, then disk) while it is written and counted, so it is computed
+    once; the per-partition counts are one row per partition value.
     """
+    spark = next(iter(marts.values())).sparkSession
     summaries = []
     for name, mart in marts.items():
         spec = MART_SPECS[name]
-        data = with_partition(mart, name)
+        data = with_partition(mart, name).persist(StorageLevel.MEMORY_AND_DISK)
         write_partitioned(data, f"{root.rstrip('/')}/{name}", spec.partition_column, list(spec.keys))
-        summaries.append(data.groupBy(F.col(spec.partition_column).alias("partition_value"))
-                         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                         .select(F.lit(name).alias("mart"), "partition_value", "rows"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        counts = (data.groupBy(F.col(spec.partition_column).alias("partition_value"))
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).collect())
+        data.unpersist()
+        summaries += [(name, r.partition_value, r.rows) for r in counts]
+    return spark.createDataFrame(summaries, "mart string, partition_value string, rows bigint")
 
 
 def read_published(spark, root: str, name: str) -> DataFrame:

@@ -78,12 +78,15 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str,
     the new rows do not touch.
     """
     keys = [partition_column, *(sort_columns or [])]
-    (df.hint("rebalance", partition_column)
-       .sortWithinPartitions(*keys)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_column)
-       .parquet(path))
+    writer = (df.hint("rebalance", partition_column)
+              .sortWithinPartitions(*keys)
+              .write.partitionBy(partition_column))
+    if path_exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        # Nothing is stored yet, so a plain write has the same result without staging
+        # every partition folder for a rename.
+        writer.mode("errorifexists").parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
