@@ -112,11 +112,12 @@ def test_contract_fuses_rules_and_skips_missing_columns(spark):
              Rule(4, "m", "allowed_values", "facility_type", allowed_values=("Clinic",)),
              Rule(5, "m", "value_range", "v", min_value=0.0), Rule(6, "m", "partition", "partition_date",
                                                                    derivation="month:visit_date"),
-             Rule(7, "m", "not_null", "absent"), Rule(8, "m", "row_count")]
+             Rule(7, "m", "not_null", "absent"), Rule(8, "m", "row_count"),
+             Rule(9, "m", "partition", None, derivation="month:visit_date")]
     reference = mart.limit(1)
     out = {r.rule_id: (r.violations, r.status) for r in evaluate_rules(mart, rules, reference).collect()}
     assert out == {1: (0, "passed"), 2: (1, "failed"), 3: (1, "failed"), 4: (1, "failed"), 5: (1, "failed"),
-                   6: (1, "failed"), 7: (None, "skipped"), 8: (2, "failed")}
+                   6: (1, "failed"), 7: (None, "skipped"), 8: (2, "failed"), 9: (None, "skipped")}
     empty = spark.createDataFrame([], mart.schema)
     out = {r.rule_id: r.violations for r in evaluate_rules(empty, rules[:6]).collect()}
     assert out == {1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0}

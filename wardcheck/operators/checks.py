@@ -132,9 +132,9 @@ def missing_keys(source: DataFrame, target: DataFrame, pairs: list[tuple[str, st
     ``pairs`` maps source key columns to target key columns; one direction only.
     """
     src = source.select(*[F.col(s) for s, _ in pairs]).distinct()
-    tgt = target.select(*[F.col(t).alias(f"_t{i}") for i, (_, t) in enumerate(pairs)]).distinct()
+    tgt = target.select(*[F.col(t).alias(f"_t{i}") for i, (_, t) in enumerate(pairs)])
     if len(pairs) == 1:
-        tgt = small_side(tgt)
+        tgt = small_side(tgt.distinct())
     cond = None
     for i, (s, _) in enumerate(pairs):
         c = src[s].eqNullSafe(tgt[f"_t{i}"])

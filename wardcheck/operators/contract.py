@@ -4,8 +4,9 @@ Rules live in a configuration table (``rule_id, dataset, check_name, column_name
 min_value, max_value, allowed_values, derivation, tags``).  All row-level rules of a
 dataset are compiled into the expressions of **one** aggregate, so the dataset is
 scanned once for them; key uniqueness needs its own grouping and a row-count rule
-compares with a reference dataset.  A rule naming a column the dataset lacks is
-``skipped`` with null violations.
+compares with a reference dataset.  A rule naming a column the dataset lacks, or
+missing the column, derivation or pattern its check needs, is ``skipped`` with null
+violations.
 """
 
 from __future__ import annotations
@@ -40,6 +41,17 @@ class Rule:
     allowed_values: tuple | None = None
     derivation: str | None = None
 
+    def incomplete(self) -> bool:
+        """True when the rule lacks what its check needs (a column, a derivation or a
+        pattern); such a rule cannot be evaluated and is skipped."""
+        needs_column = self.check_name in ("not_null", "allowed_values", "value_range", "between",
+                                           "regex", "partition")
+        if needs_column and not self.column_name:
+            return True
+        if self.check_name == "partition" and (not self.derivation or ":" not in self.derivation):
+            return True
+        return self.check_name == "regex" and not self.derivation
+
     def columns(self) -> list[str]:
         """Every column the rule reads."""
         cols = []
@@ -142,7 +154,7 @@ def evaluate_rules(df: DataFrame, rules: list[Rule], reference: DataFrame | None
     spark = df.sparkSession
     fused, parts = [], []
     for rule in rules:
-        if any(c not in df.columns for c in rule.columns()):
+        if rule.incomplete() or any(c not in df.columns for c in rule.columns()):
             parts.append(spark.range(1).select(_result(rule, F.lit(None)).alias("r")))
             continue
         if rule.check_name == "schema":

@@ -72,10 +72,16 @@ def constraint_rejects(df: DataFrame, table_name: str, constraints: Constraints)
 
 
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
-    """Batch rows whose key matches no target row (``left_anti``, null never matches)."""
-    target_keys = target.select(*[F.col(t).alias(b) for b, t in keys]).distinct()
+    """Batch rows whose key matches no target row (``left_anti``, null never matches).
+
+    A single key (a dimension's natural key) is reduced to its distinct values and
+    broadcast when small.  A composite key of a fact table is joined as it is: an
+    anti-join does not need distinct keys, and aggregating a large target first would
+    only add work.
+    """
+    target_keys = target.select(*[F.col(t).alias(b) for b, t in keys])
     if len(keys) == 1:
-        target_keys = small_side(target_keys)
+        target_keys = small_side(target_keys.distinct())
     return batch.join(target_keys, [b for b, _ in keys], "left_anti")
 
 

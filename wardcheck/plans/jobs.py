@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -355,14 +356,16 @@ def _published(spark: SparkSession, folder: str, shipped: bool) -> tuple[dict, d
     return {n: M.read_published(spark, root, n) for n in W.MARTS}, correct
 
 
-def _contract_results(spark: SparkSession, folder: str, shipped: bool) -> DataFrame:
+def _contract_results(spark: SparkSession, folder: str, shipped: bool, label: str) -> DataFrame:
+    """Evaluate the stored mart rules on the published marts; the results are written
+    and read back.  Each published mart is read from storage once and kept while all of
+    its rules run."""
     published, correct = _published(spark, folder, shipped)
+    published = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in published.items()}
     rules = load_rules(_t_rules(spark, folder), list(W.MARTS), CONTRACT_TAGS)
     frames = [evaluate_rules(published[n], [r for r in rules if r.dataset == n], correct[n])
               for n in W.MARTS if any(r.dataset == n for r in rules)]
-    if not frames:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    out = _union(frames)
+    out = _union(frames) if frames else spark.createDataFrame([], RESULT_SCHEMA)
     if shipped:
         for n in W.MARTS:
             cols = list(correct[n].columns)
@@ -372,7 +375,11 @@ def _contract_results(spark: SparkSession, folder: str, shipped: bool) -> DataFr
                 F.lit("recomputation").alias("check_name"), F.lit(None).cast("string").alias("column_name"),
                 (F.col("missing_rows") + F.col("unexpected_rows")).alias("violations"),
                 status(F.col("missing_rows") + F.col("unexpected_rows")).alias("status")))
-    return out
+    path = f"{new_workspace(spark, label)}/results"
+    out.write.mode("overwrite").parquet(path)
+    for df in published.values():
+        df.unpersist()
+    return spark.read.parquet(path)
 
 
 def _t_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,15 +389,12 @@ def _t_rules(spark: SparkSession, folder: str) -> DataFrame:
 def run_mart_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Stored quality rules of the three published correct marts, one row per rule;
     the result table is written and read back."""
-    out = _contract_results(spark, folder, shipped=False)
-    path = f"{new_workspace(spark, 'contract')}/results"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _contract_results(spark, folder, shipped=False, label="contract")
 
 
 def mart_defect_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rules and the recomputation check on the as-shipped marts."""
-    return _contract_results(spark, folder, shipped=True)
+    return _contract_results(spark, folder, shipped=True, label="defect-matrix")
 
 
 def mart_recomputation_diff(spark: SparkSession, folder: str) -> DataFrame:
