@@ -190,3 +190,28 @@ def test_stream_merge_inserts_each_new_key_once_across_restarts(spark, warehouse
     q = S.start_visit_merge(spark, src, f, p, table, f"{root}/q", f"{root}/progress", "2026-12-31")
     q.awaitTermination()
     assert table.read(spark).count() == 2
+
+
+def test_stream_day_averages_resume_and_update_late_days(spark, tmp_path):
+    from wardcheck.streaming import visits as S
+    # Invented facilities and visits, made up for the test.
+    facilities = spark.createDataFrame([(1, 11, "A", "Clinic", "x", "c", "s"),
+                                        (2, 12, "B", None, "x", "c", "s")], W.FACILITIES_SCHEMA)
+    first = [(1, 11, T(2024, 1, 1, 9), Decimal("1.00"), 10), (1, 11, T(2024, 1, 1, 10), Decimal("1.00"), 13),
+             (1, 12, T(2024, 1, 1, 11), Decimal("1.00"), 50), (1, 99, T(2024, 1, 1, 11), Decimal("1.00"), 50)]
+    late = [(2, 11, T(2024, 1, 1, 12), Decimal("1.00"), 20), (2, 11, T(2024, 2, 3, 12), Decimal("1.00"), None),
+            (2, 11, T(2024, 2, 4, 12), Decimal("1.00"), 31)]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, W.VISIT_FEED).coalesce(1).write.parquet(src)
+    root = new_workspace(spark, "t-stream-avg")
+    mart, progress = f"{root}/mart", f"{root}/progress"
+    S.start_day_averages(spark, src, facilities, mart, progress).awaitTermination()
+    after_first = {(r.facility_type, r.visit_date): r.avg_time_spent for r in spark.read.parquet(mart).collect()}
+    assert after_first == {("Clinic", dt.date(2024, 1, 1)): Decimal("11.50")}
+    spark.createDataFrame(late, W.VISIT_FEED).coalesce(1).write.mode("append").parquet(src)
+    S.start_day_averages(spark, src, facilities, mart, progress).awaitTermination()
+    final = {(r.facility_type, r.visit_date, r.partition_date): r.avg_time_spent
+             for r in spark.read.parquet(mart).collect()}
+    assert final == {("Clinic", dt.date(2024, 1, 1), "2024-01"): Decimal("14.33"),
+                     ("Clinic", dt.date(2024, 2, 3), "2024-02"): None,
+                     ("Clinic", dt.date(2024, 2, 4), "2024-02"): Decimal("31.00")}
