@@ -129,3 +129,18 @@ def test_contract_row_rules_take_one_scan(spark):
              Rule(3, "m", "allowed_values", "t", allowed_values=("a",))]
     plan = evaluate_rules(mart, rules)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Range (") == 1
+
+
+def test_passthrough_mismatches_by_key(spark):
+    src = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (3, "c", 3.0)], "k int, x string, y double")
+    tgt = spark.createDataFrame([(1, "a", 1.0), (2, "B", None), (4, "d", 4.0)], "k int, x2 string, y2 double")
+    out = {(r.source_column, r.target_column): r.mismatches
+           for r in D.passthrough_mismatches(src, tgt, ["k"], [("x", "x2"), ("y", "y2")]).collect()}
+    assert out == {("x", "x2"): 3, ("y", "y2"): 2}
+
+
+def test_optional_parquet_read(spark, tmp_path):
+    from wardcheck.sources import read_parquet_optional
+    assert read_parquet_optional(spark, str(tmp_path / "absent")) is None
+    spark.range(3).write.parquet(str(tmp_path / "present"))
+    assert read_parquet_optional(spark, str(tmp_path / "present")).count() == 3

@@ -134,3 +134,27 @@ def compare_datasets(expected: DataFrame, actual: DataFrame, keys: list[str]) ->
                            .alias("_d"))
              .select(F.lit("cell").alias("kind"), *keys, "_d.column_name", "_d.expected", "_d.actual"))
     return diffs.unionByName(dup_rows)
+
+
+def passthrough_mismatches(source: DataFrame, target: DataFrame, keys: list[str],
+                           rules: list[tuple[str, str]]) -> DataFrame:
+    """Per ``(source_column, target_column)`` rule: rows whose values differ when the two
+    frames are matched on ``keys`` (full outer join, null-safe on values).
+
+    A key present on one side only counts as a mismatch for every rule.  Output:
+    ``source_column, target_column, mismatches``, one row per rule, in one pass over
+    the join.
+    """
+    s = source.select(*keys, *[F.col(c).alias(f"_s{i}") for i, (c, _) in enumerate(rules)])
+    t = target.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                      *[F.col(c).alias(f"_t{i}") for i, (_, c) in enumerate(rules)])
+    cond = None
+    for k in keys:
+        c = s[k].eqNullSafe(t[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    joined = s.join(t, cond, "full")
+    counts = joined.agg(*[F.coalesce(F.sum(F.when(~F.col(f"_s{i}").eqNullSafe(F.col(f"_t{i}")), 1)
+                                           .otherwise(0)), F.lit(0)).cast("bigint").alias(f"_m{i}")
+                          for i in range(len(rules))])
+    pairs = ", ".join(f"'{a}', '{b}', _m{i}" for i, (a, b) in enumerate(rules))
+    return counts.selectExpr(f"stack({len(rules)}, {pairs}) as (source_column, target_column, mismatches)")

@@ -6,11 +6,12 @@ from wardcheck.sources.storage import (
     path_exists,
     read_csv,
     read_jdbc,
+    read_parquet_optional,
     read_table,
     write_csv,
     write_jdbc,
     write_partitioned,
 )
 
-__all__ = ["ParquetTable", "conform", "path_exists", "read_csv", "read_jdbc", "read_table",
+__all__ = ["ParquetTable", "conform", "path_exists", "read_csv", "read_jdbc", "read_parquet_optional", "read_table",
            "write_csv", "write_jdbc", "write_partitioned"]

@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_parquet_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet dataset, or None when the path does not exist, so that checks depending
+    on an unpublished dataset can be skipped instead of failing."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
