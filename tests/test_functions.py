@@ -36,6 +36,7 @@ def test_means_of_large_groups_are_not_rounded_twice(spark):
 
 
 def test_keys_names_and_text(spark):
+    # Invented names, made up for the test.
     df = spark.createDataFrame([("Urgent Care", dt.date(2025, 11, 2), " Ann", "Lee\t"),
                                 (None, dt.date(2025, 1, 31), None, "Ng")],
                                "t string, d date, first string, last string")

@@ -12,7 +12,7 @@ from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from locations import data_dir
 from wardcheck.operators import markup as X
 from wardcheck.plans import jobs
 from wardcheck.plans import reports as R

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from oracle import assert_same
-from conftest import data_dir
+from locations import data_dir
 from wardcheck.plans import jobs
 
 SQL = sorted((Path(jobs.__file__).parent / "sql").glob("*.sql"))

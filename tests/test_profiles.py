@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from locations import data_dir
 from wardcheck.operators.components import connected_components, star_edges
 from wardcheck.operators.sketches import approx_distinct, approx_quantiles
 from wardcheck.plans import jobs
@@ -55,6 +55,7 @@ def test_components_match_union_find(spark):
 
 def test_patient_clusters_on_built_feed(spark, tmp_path):
     folder = str(tmp_path / "wh")
+    # Invented patients, made up for the test.
     rows = [(1, " Ann", "LEE", dt.date(1980, 1, 1), "a"), (2, "ann", "Lee ", dt.date(1980, 1, 1), "b"),
             (3, "Zed", "Q", dt.date(1990, 1, 1), "b"), (4, "Ann", "Lee", None, "c"),
             (5, "Ann", "Lee", None, "c"), (6, None, "X", dt.date(1990, 1, 1), None), (6, "Y", "Z", None, "d"),
