@@ -181,3 +181,20 @@ def test_report_jobs_run_on_the_snapshots(spark):
     assert kinds <= {"missing_in_mart", "missing_in_report", "value_differs", "duplicate_key", "unreadable"}
     assert jobs.export_report_csv(spark, folder).where(F.col("line_no") == 1).count() == \
         sum(1 for r in hist if r.readable)
+
+
+def test_document_csv_files_hold_the_lines_in_order(spark, tmp_path):
+    import glob
+    import os
+    lines = X.csv_lines(_docs(spark, "sf0.01"), 3)
+    path = str(tmp_path / "csv")
+    jobs.write_document_csv(lines, path)
+    expected = {}
+    for r in lines.collect():
+        expected.setdefault(r.doc_id, {})[r.line_no] = r.line
+    for doc_id, by_no in expected.items():
+        files = glob.glob(os.path.join(path, f"doc_id={doc_id}", "*.txt"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8", newline="") as fh:
+            got = fh.read()
+        assert got == "".join(by_no[k] + "\n" for k in sorted(by_no))

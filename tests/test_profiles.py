@@ -127,3 +127,23 @@ def test_roster_suite_agrees_with_the_single_checks(spark):
     assert suite["expected_values"] == jobs.roster_expected_status(spark, folder).where(
         F.col("status") != "passed").count()
     assert suite["not_empty"] == 0 and len(suite) == 6
+
+
+def test_duration_quantiles_on_given_tables(spark):
+    folder = data_dir("sf0.01")
+    f, v = W.load(spark, folder, W.FACILITIES), W.load(spark, folder, W.VISITS)
+    rows = M.visits_with_facility(v, f).where(F.col("facility_type").isNotNull()
+                                              & F.col("duration_minutes").isNotNull()).select(
+        "facility_type", F.date_format("visit_timestamp", "yyyy-MM").alias("month"), "duration_minutes").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.facility_type, r.month)].append(r.duration_minutes)
+    out = jobs.approx_duration_quantiles(spark, folder).collect()
+    assert len(out) == len(groups)
+    for r in out:
+        values = sorted(groups[(r.facility_type, r.month)])
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)

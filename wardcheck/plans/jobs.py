@@ -562,10 +562,15 @@ def extract_chart_data_rows(spark: SparkSession, folder: str) -> DataFrame:
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Each readable snapshot's table as CSV lines, also written as one file per document."""
     lines = X.csv_lines(_snapshots(spark, folder), 3)
-    path = f"{new_workspace(spark, 'report-csv')}/tables"
+    write_document_csv(lines, f"{new_workspace(spark, 'report-csv')}/tables")
+    return lines
+
+
+def write_document_csv(lines: DataFrame, path: str) -> None:
+    """Write ``doc_id, line_no, line`` rows as one CSV file per document under
+    ``path/doc_id=<id>/``, lines in order, overwriting."""
     (lines.repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
      .select("doc_id", "line").write.mode("overwrite").partitionBy("doc_id").text(path))
-    return lines
 
 
 def reconcile_report_with_mart(spark: SparkSession, folder: str) -> DataFrame:
