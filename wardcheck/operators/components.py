@@ -1,12 +1,14 @@
 """Connected components of records linked by shared attribute values.
 
-Records sharing a value are linked to that value's smallest record id (a star), never to
-each other pairwise, so a value shared by a third of all records adds one edge per record
-instead of a quadratic number.  Components are then found by iterated minimum-label
-propagation with pointer jumping: each round every node takes the smallest label among
-itself and its neighbours, then the label of its label.  The labels are checkpointed
-every round, which cuts the lineage and keeps lost executors from replaying earlier
-rounds.  Rounds stop when no label changes.
+Records sharing a value are linked to a smallest record id (a star), never to each other
+pairwise, so a value shared by a third of all records adds one edge per record instead of a
+quadratic number.  Components are then found by iterated minimum-label propagation with
+pointer jumping: each round every node takes the smallest label among itself and its
+neighbours, then the label of its label.  Rounds stop when no label changes.
+
+Labels are checkpointed before each join.  That cuts the lineage, keeps lost executors from
+replaying earlier rounds, and leaves both sides of the joins as plain shuffles, so adaptive
+execution can split a hub with very many neighbours.
 """
 
 from __future__ import annotations
@@ -16,41 +18,41 @@ from pyspark.sql import functions as F
 
 from wardcheck.workspace import checkpoint_dir
 
-MAX_ROUNDS = 100
+HUB_PARTS = 64
 
 
-def star_edges(links: DataFrame, id_col: str, key_col: str) -> DataFrame:
-    """Undirected edges ``(src, dst)`` joining each record to the smallest record id
-    sharing its key; ``links`` has one row per (record id, key), null keys ignored."""
+def star_edges(links: DataFrame, id_col: str, key_col: str, parts: int = HUB_PARTS) -> DataFrame:
+    """Edges ``(src, dst)`` that connect all records sharing a key; ``links`` has one row per
+    (record id, key), null keys ignored.
+
+    A key's records are spread over ``parts`` stars by their id, and the centres of those form
+    another star, so no task has to hold all records of a frequent key.
+    """
     pairs = links.where(F.col(key_col).isNotNull()).select(
-        F.col(id_col).alias("node"), F.col(key_col).alias("key")).distinct()
-    hubs = pairs.groupBy("key").agg(F.min("node").alias("hub"))
-    edges = pairs.join(hubs, "key").where(F.col("node") != F.col("hub")) \
-        .select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        F.col(id_col).alias("node"), F.col(key_col).alias("key"),
+        F.pmod(F.xxhash64(id_col), F.lit(parts)).alias("part")).distinct()
+    hubs = pairs.groupBy("key", "part").agg(F.min("node").alias("hub"))
+    centres = hubs.groupBy("key").agg(F.min("hub").alias("centre"))
+    spokes = pairs.join(hubs, ["key", "part"]).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+    return spokes.unionByName(hubs.join(centres, "key").select(F.col("hub").alias("src"), F.col("centre").alias("dst"))) \
+        .where("src != dst")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (``src, dst``, both directions),
+    """``node, component`` for every node of ``edges`` (``src, dst``, each in one direction or both),
     where ``component`` is the smallest node id of its component."""
     checkpoint_dir(edges.sparkSession)
-    edges = edges.distinct().checkpoint(eager=True)
+    edges = edges.select(F.explode(F.array(F.struct("src", "dst"), F.struct(
+        F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*").distinct().checkpoint()
     labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.col("src")).alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        neighbour = (edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")),
-                                "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(neighbour, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jumped = (step.alias("a").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")),
-                                       F.col("a.label") == F.col("l"), "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+        F.least(F.min("dst"), F.col("src")).alias("label")).checkpoint()
+    while True:
+        near = labels.select(F.col("node").alias("dst"), F.col("label").alias("near"))
+        lowest = edges.join(near, "dst").groupBy(F.col("src").alias("node")).agg(F.min("near").alias("near"))
+        step = labels.join(lowest, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")).checkpoint()
+        target = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = step.join(target, "label").select("node", "old", F.least("label", "next").alias("label")).checkpoint()
+        if jumped.where("label != old").isEmpty():
+            return jumped.select("node", F.col("label").alias("component"))
+        labels = jumped.select("node", "label")
