@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcheck.llm import (
     decontamination,
+    language_model,
     licences,
     near_duplicates,
     packing,
@@ -82,6 +83,14 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each text by a model that learns from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(_table(spark, folder, "documents"), "doc_id", "text", ~held_out)
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The junk signals of each document and whether it is kept."""
     judged = quality.judge_quality(_table(spark, folder, "documents"), "doc_id", "text", "lang", LANGUAGES,

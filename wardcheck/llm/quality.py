@@ -9,6 +9,8 @@ their number; strata and signals share the error probability, and signals share
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,33 +29,46 @@ OTHER = "other"
 _TERMS = 2000
 
 
-def text_signals(text: Column) -> dict[str, Column]:
-    """Signals that need no n-grams; ``_words`` and ``_lines`` must exist (see ``with_signals``)."""
-    n_words = F.size("_words").cast("long")
-    word_chars = F.length(F.concat_ws("", "_words")).cast("long")
-    repeated = (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")
-    marks = F.regexp_count(text, F.lit(r"[#*$%&|<>!]"))
-    return {
-        "n_words": n_words,
-        "word_chars": word_chars,
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": repeated,
-        "marks_per_word": marks / F.greatest(n_words, F.lit(1)),
-        "capital_share": F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(word_chars, F.lit(1)),
-        "repeated_line_share": repeated / F.greatest(F.size("_lines"), F.lit(1)),
-    }
-
-
-def words_in_repeated_windows(words: str, size: int = 3) -> Column:
+def bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed once, however often and wherever ``result`` uses it.
+
+    A plain column won't do: the optimiser may copy its expression into a lambda function, which
+    then computes it for each element.
+    """
+    return F.transform(F.array(value), result)[0]
+
+
+def split_words(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACE), "")
+
+
+def text_signals(text: Column) -> Column:
+    """A struct of the signals that need no n-grams."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def signals(x: Column) -> Column:
+        n_words, word_chars = F.size(x["words"]).cast("long"), F.length(F.concat_ws("", x["words"])).cast("long")
+        n_lines, repeated = F.size(x["lines"]), F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))
+        return F.struct(
+            n_words.alias("n_words"), word_chars.alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), repeated.cast("long").alias("n_dup_lines"),
+            (F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / F.greatest(n_words, F.lit(1))).alias("marks_per_word"),
+            (F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(word_chars, F.lit(1))).alias("capital_share"),
+            (repeated / F.greatest(n_lines, F.lit(1))).alias("repeated_line_share"))
+
+    return bound(F.struct(split_words(text).alias("words"), lines.alias("lines")), signals)
+
+
+def words_in_repeated_windows(words: Column, size: int = 3) -> Column:
     """Words that stand in a window of ``size`` words which occurs at least twice in the array.
 
     Equal windows become neighbours when (hash, place) pairs are sorted, so the work grows with
     n log n in the number of words.
     """
-    window = F.xxhash64
-    places = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0))),
-        lambda w, i: F.struct(window(w, *[F.get(words, i + k) for k in range(1, size)]).alias("h"), i.alias("i")))
+    def windows(w: Column) -> Column:
+        def window(x: Column, i: Column) -> Column:
+            return F.struct(F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)]).alias("h"), i.alias("i"))
+        return F.sort_array(F.transform(F.slice(w, 1, F.greatest(F.size(w) - (size - 1), F.lit(0))), window))
 
     def starts(by_hash: Column) -> Column:
         def repeated(x: Column, i: Column) -> Column:
@@ -64,20 +79,16 @@ def words_in_repeated_windows(words: str, size: int = 3) -> Column:
         return F.aggregate(F.transform(begins, lambda p, j: F.least(F.lit(size), F.coalesce(
             F.get(begins, j + 1) - p, F.lit(size)))), F.lit(0), lambda total, n: total + n)
 
-    # transform() over a one-element array names a value, which is then computed once.
-    return F.transform(F.transform(F.array(F.sort_array(places)), starts), covered)[0].cast("long")
+    return bound(bound(bound(words, windows), starts), covered).cast("long")
 
 
 def with_signals(documents: DataFrame, text_column: str) -> DataFrame:
     """``record`` (the input row as a struct) and its signals; a null text has no words or lines."""
-    text = F.coalesce(F.col("_text"), F.lit(""))
-    base = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("record"),
-                            F.col(f"`{text_column}`").alias("_text"))
-    split = base.select("record", text.alias("_text"),
-                        F.array_remove(F.split(text, SPACE), "").alias("_words"),
-                        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
-    return split.select("record", *[c.alias(n) for n, c in text_signals(F.col("_text")).items()],
-                        words_in_repeated_windows("_words").alias("n_repeat_words"))
+    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    record = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("record")
+    return documents.select(record, text_signals(text).alias("signals"),
+                            words_in_repeated_windows(split_words(text)).alias("n_repeat_words")) \
+        .select("record", "signals.*", "n_repeat_words")
 
 
 def log_gamma(x: Column) -> Column:
@@ -164,5 +175,7 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratu
     junk = F.lit(False)
     for s in CUTOFFS:
         junk = junk | F.coalesce(F.col(s) >= F.col(f"{s}_cutoff"), F.lit(False))
-    return judged.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~junk) \
+    # least() of both is "and", but a filter on it isn't split and moved below the join, where the
+    # signals would be computed twice.
+    return judged.withColumn("base_failed", base_failed).withColumn("kept", F.least(~F.col("base_failed"), ~junk)) \
         .drop("_stratum", "stratum", *[f"{s}_cutoff" for s in CUTOFFS])
