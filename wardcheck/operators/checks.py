@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardcheck.functions import count_where, is_missing, status
-from wardcheck.operators.transforms import small_side
 
 
 def _stack(df: DataFrame, names: list[str], value_exprs: list[F.Column], key: str,
@@ -122,7 +121,7 @@ def schema_differences(spark: SparkSession, actual: list[str], expected: DataFra
 
 def foreign_key_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null reference has no parent row."""
-    keys = small_side(parent.select(F.col(pk).alias("_pk")).distinct())
+    keys = parent.select(F.col(pk).alias("_pk"))
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == keys["_pk"], "left_anti")
 
 
@@ -133,8 +132,6 @@ def missing_keys(source: DataFrame, target: DataFrame, pairs: list[tuple[str, st
     """
     src = source.select(*[F.col(s) for s, _ in pairs]).distinct()
     tgt = target.select(*[F.col(t).alias(f"_t{i}") for i, (_, t) in enumerate(pairs)])
-    if len(pairs) == 1:
-        tgt = small_side(tgt.distinct())
     cond = None
     for i, (s, _) in enumerate(pairs):
         c = src[s].eqNullSafe(tgt[f"_t{i}"])

@@ -62,78 +62,67 @@ def _numeric(dt: T.DataType) -> bool:
 
 
 def _differs(e: F.Column, a: F.Column, numeric: bool) -> F.Column:
-    one_null = e.isNull() != a.isNull()
+    """Numbers are equal within the tolerance; NaN and infinities only equal themselves."""
     if not numeric:
         return ~e.eqNullSafe(a)
     ed, ad = e.cast("double"), a.cast("double")
-    far = F.abs(ad - ed) > F.lit(ATOL) + F.lit(RTOL) * F.abs(ed)
-    return one_null | F.coalesce(far, F.lit(False))
+    close = (F.abs(ed) < F.lit(float("inf"))) & (F.abs(ad - ed) <= F.lit(ATOL) + F.lit(RTOL) * F.abs(ed))
+    return ~(ed.eqNullSafe(ad) | F.coalesce(close, F.lit(False)))
 
 
 def compare_datasets(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
     """Structural and cell-level differences of two datasets.
 
-    Structure first: ``missing_column`` / ``extra_column`` per column name and
+    Structure first: ``missing_column`` / ``extra_column`` per column name, else
     ``row_count`` when the counts differ.  Only when the structure matches are rows
-    matched on ``keys`` (full outer join, null-safe) and each differing value
-    reported as kind ``cell``; numbers differ when they are further apart than
-    ``ATOL + RTOL * |expected|``, or when exactly one is null.  Keys held by several
-    rows on either side are reported as ``duplicate_key`` instead of being joined.
+    matched on ``keys`` (null equals null) and each differing value reported as kind
+    ``cell``; numbers differ when they are further apart than ``ATOL + RTOL *
+    |expected|``, or when exactly one is null.  A key that one side lacks is reported for
+    every column, also where the value is null.  Keys held by several rows on either side
+    are reported as ``duplicate_key`` instead.
 
+    Both sides are grouped by key in one shuffle, which also gives the counts.
     Output: ``kind, <keys...>, column_name, expected, actual`` with values as text.
     """
-    spark = expected.sparkSession
-    key_types = [expected.schema[k].dataType for k in keys]
-    out_schema = T.StructType(
-        [T.StructField("kind", T.StringType())]
-        + [T.StructField(k, t) for k, t in zip(keys, key_types)]
-        + [T.StructField(n, T.StringType()) for n in ("column_name", "expected", "actual")])
-
-    missing = [c for c in expected.columns if c not in actual.columns]
-    extra = [c for c in actual.columns if c not in expected.columns]
-    structural = [("missing_column", c) for c in missing] + [("extra_column", c) for c in extra]
-    counts = (expected.select(F.lit(1).alias("_e"), F.lit(0).alias("_a"))
-              .unionByName(actual.select(F.lit(0).alias("_e"), F.lit(1).alias("_a")))
-              .agg(F.coalesce(F.sum("_e"), F.lit(0)).alias("e"),
-                   F.coalesce(F.sum("_a"), F.lit(0)).alias("a")).first())
-    if counts["e"] != counts["a"]:
-        structural.append(("row_count", None))
-    if structural:
-        rows = [(kind, *([None] * len(keys)), c,
-                 str(counts["e"]) if kind == "row_count" else None,
-                 str(counts["a"]) if kind == "row_count" else None) for kind, c in structural]
-        return spark.createDataFrame(rows, out_schema)
-
-    value_cols = [c for c in expected.columns if c not in keys]
-    dup_e = expected.groupBy(*keys).count().where("count > 1").select(*keys)
-    dup_a = actual.groupBy(*keys).count().where("count > 1").select(*keys)
-    dups = dup_e.unionByName(dup_a).distinct()
-    dup_rows = dups.select(F.lit("duplicate_key").alias("kind"), *keys,
-                           F.lit(None).cast("string").alias("column_name"),
-                           F.lit(None).cast("string").alias("expected"),
-                           F.lit(None).cast("string").alias("actual"))
-
-    e = expected.select(*keys, F.struct(*value_cols).alias("_e")).join(dups, keys, "left_anti")
-    a = actual.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                      F.struct(*value_cols).alias("_a"))
-    cond = None
-    for k in keys:
-        c = e[k].eqNullSafe(a[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    a = a.join(dups, [a[f"_k_{k}"].eqNullSafe(dups[k]) for k in keys], "left_anti")
-    joined = e.join(a, cond, "full")
-    key_out = [F.coalesce(F.col(k), F.col(f"_k_{k}")).alias(k) for k in keys]
+    text = F.lit(None).cast("string")
+    different = [("missing_column", c) for c in expected.columns if c not in actual.columns]
+    different += [("extra_column", c) for c in actual.columns if c not in expected.columns]
+    if different:
+        key_types = [T.StructField(k, expected.schema[k].dataType) for k in keys]
+        texts = [T.StructField(n, T.StringType()) for n in ("column_name", "expected", "actual")]
+        return expected.sparkSession.createDataFrame(
+            [(kind, *([None] * len(keys)), c, None, None) for kind, c in different],
+            T.StructType([T.StructField("kind", T.StringType()), *key_types, *texts]))
+
+    values = [c for c in expected.columns if c not in keys]
+    # Value columns get plain names, so that none can clash with those used here.
+    e = expected.select(*keys, F.struct(F.lit(1).alias("there"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(values)])
+                        .alias("_e"))
+    a = actual.select(*keys, F.struct(F.lit(1).alias("there"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(values)])
+                      .alias("_a"))
+    grouped = e.unionByName(a, allowMissingColumns=True) \
+        .groupBy(*keys).agg(F.count("_e").alias("_ne"), F.count("_a").alias("_na"),
+                            F.first("_e", ignorenulls=True).alias("_e"), F.first("_a", ignorenulls=True).alias("_a"))
+    totals = grouped.agg(F.coalesce(F.sum("_ne"), F.lit(0)).alias("e"), F.coalesce(F.sum("_na"), F.lit(0)).alias("a"))
+    counts = totals.where("e != a").select(
+        F.lit("row_count").alias("kind"), *[F.lit(None).cast(expected.schema[k].dataType).alias(k) for k in keys],
+        text.alias("column_name"), F.col("e").cast("string").alias("expected"), F.col("a").cast("string").alias("actual"))
+
+    one_sided = (F.col("_ne") == 0) | (F.col("_na") == 0)
     cells = []
-    for c in value_cols:
+    for i, c in enumerate(values):
         numeric = _numeric(expected.schema[c].dataType) and _numeric(actual.schema[c].dataType)
-        ev, av = F.col(f"_e.{c}"), F.col(f"_a.{c}")
-        cells.append(F.when(_differs(ev, av, numeric), F.struct(
-            F.lit(c).alias("column_name"), ev.cast("string").alias("expected"),
+        ev, av = F.col(f"_e.v{i}"), F.col(f"_a.v{i}")
+        cells.append(F.when(one_sided | _differs(ev, av, numeric), F.struct(
+            F.lit("cell").alias("kind"), F.lit(c).alias("column_name"), ev.cast("string").alias("expected"),
             av.cast("string").alias("actual"))))
-    diffs = (joined.select(*key_out, F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull()))
-                           .alias("_d"))
-             .select(F.lit("cell").alias("kind"), *keys, "_d.column_name", "_d.expected", "_d.actual"))
-    return diffs.unionByName(dup_rows)
+    repeated = F.struct(F.lit("duplicate_key").alias("kind"), text.alias("column_name"), text.alias("expected"),
+                        text.alias("actual"))
+    found = F.when((F.col("_ne") > 1) | (F.col("_na") > 1), F.array(repeated)) \
+        .otherwise(F.filter(F.array(*cells), lambda x: x.isNotNull()))
+    same_size = totals.select(F.col("e") == F.col("a")).scalar()
+    rows = grouped.where(same_size).select(*keys, F.explode(found).alias("_d"))
+    return rows.select("_d.kind", *keys, "_d.column_name", "_d.expected", "_d.actual").unionByName(counts)
 
 
 def passthrough_mismatches(source: DataFrame, target: DataFrame, keys: list[str],

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcheck.functions import count_where
 from wardcheck.operators.keys import assign_dense_ids, max_id
-from wardcheck.operators.transforms import small_side
 from wardcheck.workspace import checkpoint_dir
 
 
@@ -74,14 +73,10 @@ def constraint_rejects(df: DataFrame, table_name: str, constraints: Constraints)
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     """Batch rows whose key matches no target row (``left_anti``, null never matches).
 
-    A single key (a dimension's natural key) is reduced to its distinct values and
-    broadcast when small.  A composite key of a fact table is joined as it is: an
-    anti-join does not need distinct keys, and aggregating a large target first would
-    only add work.
+    An anti-join does not need distinct keys, and with plain shuffles on both sides
+    adaptive execution can broadcast a small target or split a frequent key.
     """
     target_keys = target.select(*[F.col(t).alias(b) for b, t in keys])
-    if len(keys) == 1:
-        target_keys = small_side(target_keys.distinct())
     return batch.join(target_keys, [b for b, _ in keys], "left_anti")
 
 
@@ -100,7 +95,8 @@ def merge_insert_only(batch: DataFrame, target: DataFrame, keys: list[tuple[str,
 
 
 def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, str]],
-                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+                 materialize: bool = True, known: DataFrame | None = None,
+                 valid: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Swap natural ids for surrogate ids, like inner joins, and list the unresolved rows.
 
     ``dimensions`` holds ``(fact column, dimension, natural key column, surrogate id
@@ -113,13 +109,24 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
     multiple match on one side is listed once when the other side fails.  With
     ``materialize`` the joined rows are checkpointed once, so the resolved rows, the
     unresolved list and later validation do not repeat the joins.
+
+    ``known`` is the target's key: the surrogate ids in the order of ``dimensions``, then
+    fact columns under their own names.  ``valid`` rows with a known key are left out
+    before anything is written, so a rerun that adds nothing writes next to nothing.
     """
     joined = facts.withColumn("_row", F.monotonically_increasing_id())
     found = []
     for i, (fact_col, dim, natural, surrogate) in enumerate(dimensions):
-        pairs = small_side(dim.select(F.col(natural).alias(f"_n{i}"), F.col(surrogate).alias(f"_s{i}")))
+        pairs = dim.select(F.col(natural).alias(f"_n{i}"), F.col(surrogate).alias(f"_s{i}"))
         joined = joined.join(pairs, joined[fact_col] == pairs[f"_n{i}"], "left").drop(f"_n{i}")
         found.append((fact_col, F.col(f"_s{i}")))
+    if known is not None:
+        names = [f"_s{i}" for i in range(len(dimensions))] + known.columns[len(dimensions):]
+        target = known.toDF(*[f"_t{i}" for i in range(len(names))])
+        same = F.lit(True) if valid is None else valid
+        for i, name in enumerate(names):
+            same = same & (joined[name] == target[f"_t{i}"])
+        joined = joined.join(target, same, "left_anti")
     if materialize:
         checkpoint_dir(facts.sparkSession)
         joined = joined.checkpoint(eager=True)
@@ -138,8 +145,7 @@ def cascade_delete(parent: DataFrame, children: list[tuple[DataFrame, str]],
                    deleted_keys: DataFrame, parent_key: str = "id") -> tuple[DataFrame, list[DataFrame]]:
     """Remove parent rows whose key is in ``deleted_keys`` and every child row that
     points at them; children of unknown parents are kept."""
-    keys = deleted_keys.select(F.col(deleted_keys.columns[0]).alias("_deleted")).distinct()
-    keys = small_side(keys)
+    keys = deleted_keys.select(F.col(deleted_keys.columns[0]).alias("_deleted"))
     kept_parent = parent.join(keys, parent[parent_key] == keys["_deleted"], "left_anti")
     kept_children = [child.join(keys, child[fk] == keys["_deleted"], "left_anti")
                      for child, fk in children]

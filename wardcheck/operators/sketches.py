@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcheck.operators.transforms import small_side
-
-# Relative standard deviation of the HyperLogLog++ distinct counts (error within 5%
-# is then five standard deviations away).
-DISTINCT_RSD = 0.01
-# Below this estimate a group is recounted exactly, so small counts are exact.
-EXACT_BELOW = 200
+# Distinct counts use theta sketches of 2 ** SKETCH_BITS hashes: exact up to that many
+# values, with a relative standard error of about 1.1% beyond.
+SKETCH_BITS = 13
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -20,26 +16,11 @@ def approx_distinct(df: DataFrame, group_cols: list[str], value_col: str,
                     count_alias: str = "rows", distinct_alias: str = "distinct") -> DataFrame:
     """Per group: exact row count and an estimate of distinct ``value_col``.
 
-    Every group is sketched with HyperLogLog++ (one small sketch per group and task,
-    merged in one shuffle).  Groups whose estimate is under ``EXACT_BELOW`` are then
-    recounted exactly from the rows of those groups only, so small counts carry no
-    error and large ones stay within a few ``DISTINCT_RSD``.
+    Each task keeps one small sketch per group; they are merged in one shuffle.
     """
-    sketched = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).cast("bigint").alias(count_alias),
-        F.approx_count_distinct(value_col, DISTINCT_RSD).cast("bigint").alias("_approx"))
-    small = sketched.where(F.col("_approx") < EXACT_BELOW).select(
-        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)])
-    # Null-safe match on the group key; the group list is broadcast only when small.
-    small = small_side(small)
-    cond = [df[c].eqNullSafe(small[f"_g{i}"]) for i, c in enumerate(group_cols)]
-    exact = (df.join(small, cond, "left_semi")
-             .groupBy(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(group_cols)])
-             .agg(F.countDistinct(value_col).cast("bigint").alias("_exact")))
-    joined = sketched.join(exact, [sketched[c].eqNullSafe(exact[f"_e{i}"])
-                                   for i, c in enumerate(group_cols)], "left")
-    return joined.select(*group_cols, count_alias,
-                         F.coalesce(F.col("_exact"), F.col("_approx")).alias(distinct_alias))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value_col, SKETCH_BITS))
+    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias(count_alias),
+                                       F.coalesce(sketch, F.lit(0)).cast("bigint").alias(distinct_alias))
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str,

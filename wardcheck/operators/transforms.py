@@ -10,23 +10,6 @@ from pyspark.sql import types as T
 
 from wardcheck.functions import as_date, day_after, ntz, strip_ws
 
-# Largest number of rows a join side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small.
-
-    Otherwise the join stays a shuffle join, where adaptive execution splits skewed
-    keys (a hot facility or a frequent patient) across tasks.
-    """
-    return F.broadcast(df) if fits_in(df, max_rows) else df
-
 
 def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename by ``{old: new}`` and keep only the mapped columns, in mapping order.
@@ -118,7 +101,7 @@ def coerce_columns(df: DataFrame, coercions: dict[str, str]) -> DataFrame:
             out = out.withColumn(name, c.try_cast("double"))
         elif kind == "int":
             d = c.try_cast("decimal(38,10)")
-            out = out.withColumn(name, F.when(d == F.floor(d), d.cast("bigint")))
+            out = out.withColumn(name, F.when(d == F.floor(d), d.try_cast("bigint")))
         else:
             raise ValueError(f"unknown coercion {kind!r}")
     return out

@@ -23,8 +23,7 @@ from wardcheck.operators.components import connected_components, star_edges
 from wardcheck.operators.contract import RESULT_SCHEMA, evaluate_rules, load_rules
 from wardcheck.operators.merge import constraint_rejects, constraint_summary
 from wardcheck.operators.sketches import approx_distinct, approx_quantiles
-from wardcheck.operators.transforms import (filter_by_date_column, filter_date_scope, first_k,
-                                            small_side)
+from wardcheck.operators.transforms import (filter_by_date_column, filter_date_scope, first_k)
 from wardcheck.plans import loading as L
 from wardcheck.plans import marts as M
 from wardcheck.plans import reports as R
@@ -234,8 +233,8 @@ def enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised visits with facility and patient attributes; visits whose facility or
     patient is missing are kept with null attributes."""
     f, p, v = _layers(spark, folder)
-    fd = small_side(f.select(F.col("id").alias("_fid"), "facility_name", "facility_type"))
-    pd_ = small_side(p.select(F.col("id").alias("_pid"), "first_name", "last_name"))
+    fd = f.select(F.col("id").alias("_fid"), "facility_name", "facility_type")
+    pd_ = p.select(F.col("id").alias("_pid"), "first_name", "last_name")
     joined = (v.join(fd, v["facility_id"] == fd["_fid"], "left")
               .join(pd_, v["patient_id"] == pd_["_pid"], "left"))
     return joined.select("id", "visit_timestamp", "treatment_cost", "duration_minutes",
@@ -463,7 +462,15 @@ def passthrough_values_match(spark: SparkSession, folder: str) -> DataFrame:
     f, p, v = _layers(spark, folder)
     inputs = {W.AVG_MART: M.avg_time_input(v, f), W.COST_MART: M.sum_cost_input(v, f, p),
               W.MIN_MART: M.min_time_input(v, f)}
-    marts = {n: M.with_partition(m, n) for n, m in M.correct_marts(v, f, p).items()}
+    root = new_workspace(spark, "passthrough")
+    M.publish(M.correct_marts(v, f, p), root).collect()
+    marts = {n: M.read_published(spark, root, n) for n in inputs}
+    return compare_passthrough(spark, folder, inputs, marts)
+
+
+def compare_passthrough(spark: SparkSession, folder: str, inputs: dict[str, DataFrame],
+                        marts: dict[str, DataFrame]) -> DataFrame:
+    """``passthrough_values_match`` for given source rows and published marts."""
     rules = (read_table(spark, folder, "mapping_rules").where(F.col("transformation") == "none")
              .orderBy("rule_id").collect())
     out = []
@@ -486,6 +493,9 @@ def passthrough_values_match(spark: SparkSession, folder: str) -> DataFrame:
         out.append(counts.agg(missing.alias("m"), extra.alias("x")).select(
             *head, F.col("m").alias("missing_in_target"), F.col("x").alias("unexpected_in_target"),
             status(F.col("m") + F.col("x")).alias("status")))
+    if not out:
+        return spark.createDataFrame([], "rule_id bigint, dataset string, source_column string, target_column string, "
+                                         "missing_in_target bigint, unexpected_in_target bigint, status string")
     return _union(out)
 
 
@@ -520,7 +530,7 @@ def last_week_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report table of the seven days ending at the mart's latest date; it is also
     written as CSV with its display headers."""
     f, _, v = _layers(spark, folder)
-    report = M.last_week_report(M.avg_time_by_type_date(v, f))
+    report = M.last_week_report(M.avg_time_by_type_date(M.report_week_visits(v, f), f))
     write_csv(M.with_display_headers(report.orderBy("report_rank")).coalesce(1),
               f"{new_workspace(spark, 'report')}/last_week")
     return report
@@ -529,7 +539,7 @@ def last_week_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_chart_minimums(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest daily average per facility type over the report week, with its share."""
     f, _, v = _layers(spark, folder)
-    return M.report_chart_minimums(M.last_week_report(M.avg_time_by_type_date(v, f)))
+    return M.report_chart_minimums(M.last_week_report(M.avg_time_by_type_date(M.report_week_visits(v, f), f)))
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:

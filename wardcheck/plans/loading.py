@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardcheck.operators.merge import (cascade_delete, merge_insert_only, new_key_rows,
                                        resolve_keys)
 from wardcheck.operators.keys import assign_dense_ids, max_id
-from wardcheck.operators.transforms import filter_date_scope, small_side
+from wardcheck.operators.transforms import filter_date_scope
 from wardcheck.plans import marts as M
 from wardcheck.plans.warehouse import (FACILITIES, FACILITIES_SCHEMA, FACILITY_CONSTRAINTS,
                                        FACILITY_FEED, PATIENT_CONSTRAINTS, PATIENT_FEED, PATIENTS,
@@ -65,8 +65,8 @@ def staging_tables(root: str) -> dict[str, ParquetTable]:
 
 
 def stage_source_tables(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Create the three staging tables if absent and append every feed row unchanged,
-    but only while the staging visits table is empty.
+    """Create the three staging tables if absent and load every feed row unchanged,
+    but only while the staging visits table is empty; safe to repeat after a stop.
 
     Returns ``table_name, rows_loaded, rows_total`` per staging table.
     """
@@ -75,8 +75,10 @@ def stage_source_tables(spark: SparkSession, feeds: dict[str, DataFrame], root:
         table.create_if_absent(spark)
     load = tables[SRC_VISITS].is_empty(spark)
     if load:
-        for name in STAGING_TABLES:
-            tables[name].append(feeds[name])
+        # Visits come last.  While there are none, rows of the other tables were left by a
+        # run that stopped, and are replaced.
+        for name in sorted(STAGING_TABLES, key=lambda n: n == SRC_VISITS):
+            tables[name].replace(feeds[name])
     out = None
     for name in STAGING_TABLES:
         loaded = feeds[name].select(F.count(F.lit(1))).scalar() if load else F.lit(0)
@@ -119,7 +121,7 @@ def merge_patients(spark: SparkSession, staged: DataFrame, tables: NormalisedTab
 
 
 def resolve_visit_keys(staged_visits: DataFrame, facilities: DataFrame, patients: DataFrame,
-                       date_scope: str | _dt.date) -> tuple[DataFrame, DataFrame]:
+                       date_scope: str | _dt.date, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staged visits up to ``date_scope`` with surrogate ids, and the unresolved ones.
 
     Visits match facilities on ``facility_id = external_id`` and patients on
@@ -129,7 +131,8 @@ def resolve_visit_keys(staged_visits: DataFrame, facilities: DataFrame, patients
     scoped = filter_date_scope(staged_visits.select(*VISIT_FEED.names), "visit_timestamp", date_scope)
     resolved, unresolved = resolve_keys(scoped, [
         ("facility_id", facilities, "external_id", "id"),
-        ("patient_id", patients, "external_id", "id")])
+        ("patient_id", patients, "external_id", "id")],
+        known=known, valid=RESOLVED_VISIT_CONSTRAINTS.valid())
     return resolved.select("facility_id", "patient_id", "visit_timestamp", "treatment_cost",
                            "duration_minutes"), unresolved
 
@@ -142,7 +145,8 @@ def merge_visits(spark: SparkSession, staged_visits: DataFrame, tables: Normalis
     the inserted rows (``visits`` schema).
     """
     facilities, patients, target = tables.read(spark)
-    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope)
+    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope,
+                                                target.select(*VISIT_KEY))
     order = ["visit_timestamp", "facility_id", "patient_id", "treatment_cost", "duration_minutes"]
     inserted, rejected = merge_insert_only(
         candidates, target, [(k, k) for k in VISIT_KEY], RESOLVED_VISIT_CONSTRAINTS, order)
@@ -173,8 +177,8 @@ def visits_in_natural_keys(visits: DataFrame, facilities: DataFrame, patients: D
     """
     f = facilities.select(F.col("id").alias("_fid"), F.col("external_id").alias("facility_external_id"))
     p = patients.select(F.col("id").alias("_pid"), F.col("external_id").alias("patient_external_id"))
-    joined = (visits.join(small_side(f), visits["facility_id"] == F.col("_fid"), "left")
-              .join(small_side(p), visits["patient_id"] == F.col("_pid"), "left"))
+    joined = (visits.join(f, visits["facility_id"] == F.col("_fid"), "left")
+              .join(p, visits["patient_id"] == F.col("_pid"), "left"))
     return joined.select("facility_external_id", "patient_external_id", "visit_timestamp",
                          "treatment_cost", "duration_minutes")
 

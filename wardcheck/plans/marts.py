@@ -23,11 +23,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardcheck.functions import (full_name_clean, full_name_concat, mean_half_even, mean_half_up,
                                  month_key, ntz, to_day, underscore_key)
 from wardcheck.operators.transforms import (filter_after_timestamp, filter_in_list,
-                                            filter_trailing_days, small_side)
+                                            filter_trailing_days)
 from wardcheck.plans.warehouse import AVG_MART, COST_MART, MIN_MART
 from wardcheck.sources import write_partitioned
 
@@ -47,13 +48,13 @@ REPORT_HEADERS = {"facility_type": "Facility Type", "visit_date": "Visit Date",
 
 def visits_with_facility(visits: DataFrame, facilities: DataFrame) -> DataFrame:
     """Visits joined to their facility (inner, on ``facility_id = id``)."""
-    f = small_side(facilities.select(F.col("id").alias("_fid"), "facility_name", "facility_type"))
+    f = facilities.select(F.col("id").alias("_fid"), "facility_name", "facility_type")
     return visits.join(f, visits["facility_id"] == f["_fid"], "inner").drop("_fid")
 
 
 def visits_with_patient(visits: DataFrame, patients: DataFrame) -> DataFrame:
     """Visits joined to their patient (inner, on ``patient_id = id``)."""
-    p = small_side(patients.select(F.col("id").alias("_pid"), "first_name", "last_name"))
+    p = patients.select(F.col("id").alias("_pid"), "first_name", "last_name")
     return visits.join(p, visits["patient_id"] == p["_pid"], "inner")
 
 
@@ -196,7 +197,18 @@ def publish(marts: dict[str, DataFrame], root: str) -> DataFrame:
 
 def read_published(spark, root: str, name: str) -> DataFrame:
     """A published mart read back, columns in mart order with the partition column last."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    path, partition = f"{root.rstrip('/')}/{name}", MART_SPECS[name].partition_column
+    # Partition values are text, also where they look like numbers.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == partition else f
+                           for f in spark.read.parquet(path).schema])
+    return spark.read.schema(schema).parquet(path)
+
+
+def report_week_visits(visits: DataFrame, facilities: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """The visits behind the report: those of the ``days`` days ending with the latest visit to a
+    facility with a type.  The bound is on the raw timestamp, so the scan skips older data."""
+    latest = avg_time_input(visits, facilities).select(F.max("visit_timestamp").cast("date")).scalar()
+    return visits.where(F.col("visit_timestamp") >= F.date_sub(latest, days - 1).cast("timestamp_ntz"))
 
 
 def last_week_report(avg_mart: DataFrame, days: int = REPORT_DAYS) -> DataFrame:

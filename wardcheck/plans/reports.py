@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wardcheck.functions import decimal_text
 from wardcheck.operators.diff import ATOL, RTOL
 from wardcheck.operators.markup import document_columns
-from wardcheck.operators.transforms import small_side
 from wardcheck.plans.marts import REPORT_DAYS, REPORT_HEADERS
 from wardcheck.workspace import checkpoint_dir
 
@@ -89,7 +88,7 @@ def reconcile_reports(snapshots: DataFrame, avg_mart: DataFrame, num_columns: in
                      .alias("visit_date")))
     mart = avg_mart.select("facility_type", "visit_date",
                            F.col("avg_time_spent").alias("mart_avg"))
-    mart_side = weeks.join(small_side(mart), "visit_date")
+    mart_side = weeks.join(mart, "visit_date")
     # Keys listed twice are reported as duplicates, not as missing from the report.
     mart_side = mart_side.join(dup_keys, keys, "left_anti").withColumn("_in_mart", F.lit(True))
     joined = single.join(mart_side, keys, "full")

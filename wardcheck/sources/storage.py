@@ -69,6 +69,10 @@ class ParquetTable:
         """Append rows by column name, cast to the table schema."""
         conform(df, self.schema).write.mode("append").parquet(self.location)
 
+    def replace(self, df: DataFrame) -> None:
+        """Replace the rows under ``location`` by those of ``df``."""
+        conform(df, self.schema).write.mode("overwrite").parquet(self.location)
+
     def is_empty(self, spark: SparkSession) -> bool:
         return self.read(spark).isEmpty()
 
@@ -95,6 +99,10 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str,
         writer.mode("errorifexists").parquet(path)
 
 
+# Stands for an unquoted empty field while reading, so that "" stays an empty string.
+_UNQUOTED_EMPTY = "\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV with quoted fields, doubled quotes and embedded newlines.
 
@@ -104,7 +112,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from wardcheck.functions import mean_half_up, month_key, to_day
 from wardcheck.operators.keys import assign_dense_ids, max_id
 from wardcheck.operators.merge import new_key_rows, split_valid
-from wardcheck.operators.transforms import small_side
 from wardcheck.plans.loading import VISIT_KEY, resolve_visit_keys
 from wardcheck.plans.marts import MART_SPECS
 from wardcheck.plans.warehouse import AVG_MART, RESOLVED_VISIT_CONSTRAINTS, VISIT_FEED
@@ -117,7 +116,7 @@ def start_day_averages(spark: SparkSession, source: str, facilities: DataFrame,
     checkpoint_dir(spark)
     stream = read_visit_stream(spark, source, max_files_per_trigger)
     types = facilities.select(F.col("external_id").alias("_ext"), "facility_type")
-    rows = stream.join(small_side(types), stream["facility_id"] == F.col("_ext"), "inner") \
+    rows = stream.join(types, stream["facility_id"] == F.col("_ext"), "inner") \
         .where(F.col("facility_type").isNotNull())
     totals = rows.groupBy("facility_type", to_day("visit_timestamp").alias("visit_date")).agg(
         F.sum(F.col("duration_minutes").cast("bigint")).alias("_total"),
