@@ -143,8 +143,8 @@ def build_model(words: DataFrame, pairs: DataFrame) -> KatzModel:
     least = max(2, int(total * MEMORY_SHARE))
 
     def arrays(df: DataFrame) -> list[np.ndarray]:
-        frame = df.where(F.col("n") >= least).toPandas()
-        return [frame[c].to_numpy("int64") for c in df.columns]
+        frame = df.where(F.col("n") >= least).toArrow()
+        return [frame[c].to_numpy().astype(np.int64) for c in df.columns]
 
     word, count = arrays(words.select("word", "n"))
     order = np.argsort(word.view(np.uint64))
