@@ -9,8 +9,8 @@ pieces cut from the emptiest ones, so at most one window of a partition needs pa
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,32 +21,60 @@ from pyspark.sql import types as T
 from wardcheck.llm.batches import field, map_rows
 
 MAX_OPEN = 4096
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 #: A single space between two other characters that aren't white space always starts a token.
 _STABLE = re.compile(r"(?<=\S) (?=\S)")
 _UNSTABLE = re.compile(r"\s \s")
 
 
+#: How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes.
+
+    It writes printable Latin-1 characters as themselves, and the other bytes, in order, as the
+    characters from U+0100 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
+
+
 class Encoder:
-    """Token ids as little-endian unsigned 32-bit bytes, each distinct word encoded once."""
+    """Token ids as little-endian unsigned 32-bit bytes, each distinct word encoded once.
 
-    def __init__(self, tokenizer, limit: int = CACHED_WORDS):
-        self.tokenizer, self.limit = tokenizer, limit
+    ``tiktoken`` merges new words several times faster than ``tokenizers``, with the same
+    vocabulary and result.  Words that hold the string of an added token are left to ``tokenizers``.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = CACHED_WORDS):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokens = {k: v for k, v in self.tokenizer.get_vocab().items() if k not in self.added}
+        self.plain = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=merge_ranks(tokens), special_tokens={})
         self.spaced: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 20_000):
-            for e in self.tokenizer.encode_batch_fast(texts[i:i + 20_000], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+    def word(self, word: str) -> bytes:
+        if any(a in word for a in self.added):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            ids = self.plain.encode_ordinary(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_STABLE.split(t) if _UNSTABLE.search(t) else t.split(" ") for t in texts]
-        first = list(self._encode([w[0] for w in words]))
-        if len(self.spaced) > self.limit:
-            self.spaced = {}
-        new = list(set().union(*(w[1:] for w in words)) - self.spaced.keys())
-        self.spaced.update(zip(new, self._encode([" " + w for w in new])))
-        return [a + b"".join(map(self.spaced.__getitem__, w[1:])) for a, w in zip(first, words)]
+    def encode(self, text: str) -> bytes:
+        first, *words = _STABLE.split(text) if _UNSTABLE.search(text) else text.split(" ")
+        known = self.spaced
+        if len(known) > self.limit:
+            known.clear()
+        for w in set(words).difference(known):
+            known[w] = self.word(" " + w)
+        return self.word(first) + b"".join(map(known.__getitem__, words))
 
 
 class Windows:
@@ -116,10 +144,7 @@ def pack_sequences(documents: DataFrame, id_column: str, text_column: str, token
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[list[tuple]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder, windows = Encoder(Tokenizer.from_str(vocabulary.value)), Windows(length)
+        encoder, windows = Encoder(vocabulary.value), Windows(length)
         sequence = TaskContext.get().partitionId() << 33
 
         def rows(full: list[list]) -> Iterator[tuple]:
@@ -135,8 +160,8 @@ def pack_sequences(documents: DataFrame, id_column: str, text_column: str, token
         for keys, texts in batches:
             for i in range(0, len(keys), 200):
                 out: list[tuple] = []
-                for key, data in zip(keys[i:i + 200], encoder.encode([t or "" for t in texts[i:i + 200]])):
-                    ids = np.frombuffer(data + end, "<u4")
+                for key, text in zip(keys[i:i + 200], texts[i:i + 200]):
+                    ids = np.frombuffer(encoder.encode(text or "") + end, "<u4")
                     document, whole = (key, len(ids)), len(ids) // length * length
                     out += rows([[(document, s, ids[s:s + length])] for s in range(0, whole, length)])
                     if whole < len(ids):
