@@ -39,9 +39,11 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 PATTERN_RECALL = 0.95
 CHAIN_CHARS = 60
-MAX_WEIGHT = 6.0
+MAX_WEIGHT = 8.0
+#: Similar mentions are assumed to agree this many times to one, until counts say otherwise.
+PRIOR_AGREEMENT = 3000
 ROUNDS = 12
-MIN_BELIEF = 0.9
+MIN_BELIEF = 0.8
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -99,12 +101,12 @@ def mentions(text: str, spans: list[Span], partial: list[Span]) -> list[Span]:
 
 
 def shape_and_key(mention: str) -> tuple[int, str]:
-    """The number of digits (0 for an address, 20 for more), and what similar mentions share."""
+    """0 for an address, 1 for up to 13 digits, 2 for more, and what similar mentions share."""
     if "@" in mention:
         name, _, host = mention.lower().partition("@")
         return 0, f"{name}@{host.partition('.')[0]}"
     digits = _NOT_DIGIT.sub("", mention)
-    return min(len(digits), 20), digits[-7:]
+    return 1 + (len(digits) > 13), digits[-7:]
 
 
 def edges(nodes: list[Span], keys: list[str]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -121,7 +123,7 @@ def edges(nodes: list[Span], keys: list[str]) -> tuple[list[tuple[int, int]], li
 
 def count_labels(documents: DataFrame, text_column: str) -> DataFrame:
     """``what``, ``a``, ``b``, ``n``: how often labels go with shapes, with the next label, and with the
-    label of a similar mention.  There are at most a few hundred combinations."""
+    label of a similar mention.  There are less than a hundred combinations."""
     def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[list[tuple]]:
         counts: Counter = Counter()
         for (texts,) in batches:
@@ -143,7 +145,7 @@ def count_labels(documents: DataFrame, text_column: str) -> DataFrame:
 def potentials(counts: dict[tuple[str, int, int], int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Logarithmic potentials: of labels by shape for unlabelled mentions, of the chain and of the skips."""
     labels = NONE + 1
-    shapes = np.zeros((21, labels))
+    shapes = np.zeros((3, labels))
     chain, skip = np.zeros((labels, labels)), np.zeros((labels, labels))
     for (what, a, b), n in counts.items():
         {"shape": shapes, "chain": chain, "skip": skip}[what][a, b] += n
@@ -156,7 +158,7 @@ def potentials(counts: dict[tuple[str, int, int], int]) -> tuple[np.ndarray, np.
     neighbours = np.clip(np.log(pairs / expected), -0.5, 0.5)
     # Only pairs that the patterns labelled on both sides tell whether similar mentions agree.
     both = skip[:NONE, :NONE]
-    agree = np.clip(np.log((np.trace(both) + 20) / (both.sum() - np.trace(both) + 1)), 0, MAX_WEIGHT)
+    agree = np.clip(np.log((np.trace(both) + PRIOR_AGREEMENT) / (both.sum() - np.trace(both) + 1)), 0, MAX_WEIGHT)
     return unary, neighbours, np.eye(labels) * agree
 
 
