@@ -11,7 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,6 +241,32 @@ def enrich_visits(spark: SparkSession, folder: str) -> DataFrame:
                          "facility_name", "facility_type", "first_name", "last_name")
 
 
+def monthly_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, total cost and distinct patients per facility and month, for an operations
+    review; visits of an unknown facility count, without a name."""
+    f, _, v = _layers(spark, folder)
+    months = v.groupBy("facility_id", F.date_format("visit_timestamp", "yyyy-MM").alias("visit_month")).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("treatment_cost").cast("decimal(20,2)").alias("total_cost"),
+        F.countDistinct("patient_id").alias("distinct_patients"))
+    names = f.select(F.col("id").alias("facility_id"), "facility_name")
+    return months.join(names, "facility_id", "left").select(
+        "facility_id", "facility_name", "visit_month", "visits", "total_cost", "distinct_patients")
+
+
+def patient_returns(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Per facility and month: visits, and how many of them the same patient followed with a
+    later visit to any facility within ``days``."""
+    _, _, v = _layers(spark, folder)
+    # One row per patient and instant, so the next row is the next later visit.
+    order = Window.partitionBy("patient_id").orderBy("visit_timestamp")
+    instants = v.select("patient_id", "visit_timestamp").distinct() \
+        .withColumn("next", F.lead("visit_timestamp").over(order))
+    soon = F.col("next") <= F.col("visit_timestamp") + F.expr(f"INTERVAL '{days}' DAY")
+    return (v.join(instants, ["patient_id", "visit_timestamp"])
+            .groupBy("facility_id", F.date_format("visit_timestamp", "yyyy-MM").alias("visit_month"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_if(soon).alias("returned_visits")))
+
+
 # --- loading ----------------------------------------------------------------------
 
 def stage_source_tables(spark: SparkSession, folder: str) -> DataFrame:
