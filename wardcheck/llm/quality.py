@@ -126,8 +126,8 @@ def _stratum(column: str, strata: list[str]) -> Column:
     return F.when(F.col(f"record.`{column}`").isin(strata), F.col(f"record.`{column}`")).otherwise(OTHER)
 
 
-def select_cutoffs(signals: DataFrame, good: DataFrame, id_column: str, stratum_column: str, strata: list[str],
-                   max_false_rejection: float = MAX_FALSE_REJECTION,
+def select_cutoffs(documents: DataFrame, good: DataFrame, id_column: str, text_column: str, stratum_column: str,
+                   strata: list[str], max_false_rejection: float = MAX_FALSE_REJECTION,
                    error_probability: float = ERROR_PROBABILITY) -> DataFrame:
     """``stratum`` and one column for each signal: its strictest safe cutoff, or null without one.
 
@@ -136,15 +136,17 @@ def select_cutoffs(signals: DataFrame, good: DataFrame, id_column: str, stratum_
     """
     levels = [F.struct(F.lit(name).alias("signal"), sum(
         (F.col(name) >= c).cast("int") for c in cutoffs).alias("level")) for name, cutoffs in CUTOFFS.items()]
-    held_out = signals.select(F.col(f"record.`{id_column}`").alias("_id"), _stratum(stratum_column, strata).alias("stratum"),
-                              F.array(*levels).alias("levels")) \
-        .join(good.toDF("_good").distinct(), F.col("_id") == F.col("_good"))
+    # Signals are costly, so unlabelled documents are left out before any is computed.
+    columns = [F.col(f"`{c}`") for c in dict.fromkeys((id_column, text_column, stratum_column))]
+    labelled = documents.select(*columns).join(good.toDF("_good"), F.col(f"`{id_column}`") == F.col("_good"), "left_semi")
+    held_out = with_signals(labelled, text_column).select(_stratum(stratum_column, strata).alias("stratum"),
+                                                          F.array(*levels).alias("levels"))
     # A document that reaches a strict cutoff has fewer levels than one that reaches a lenient one:
     # level counts the cutoffs at or below the value, so the i-th most lenient needs all but i.
     counted = held_out.select("stratum", F.explode("levels").alias("x")).groupBy("stratum", "x.signal", "x.level") \
         .agg(F.count(F.lit(1)).alias("n"))
     table = [(name, len(cutoffs) - i, c) for name, cutoffs in CUTOFFS.items() for i, c in enumerate(cutoffs)]
-    cutoffs = signals.sparkSession.createDataFrame(table, "signal string, least int, cutoff double")
+    cutoffs = documents.sparkSession.createDataFrame(table, "signal string, least int, cutoff double")
     alpha = max_false_rejection / len(CUTOFFS)
     delta = error_probability / len(CUTOFFS) / (len(strata) + 1)
     tested = (counted.join(F.broadcast(cutoffs), "signal").groupBy("stratum", "signal", "cutoff")
@@ -167,7 +169,7 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratu
     kept.  Values outside ``strata``, null included, form one stratum.  Null ids have no labels.
     """
     signals = with_signals(documents, text_column)
-    cutoffs = select_cutoffs(signals, good, id_column, stratum_column, strata)
+    cutoffs = select_cutoffs(documents, good, id_column, text_column, stratum_column, strata)
     judged = signals.withColumn("_stratum", _stratum(stratum_column, strata)) \
         .join(F.broadcast(cutoffs), F.col("_stratum") == F.col("stratum"), "left")
     base_failed = (F.col("n_words") < min_words) | (
