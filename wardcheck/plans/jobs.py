@@ -23,14 +23,16 @@ from wardcheck.operators.components import connected_components, star_edges
 from wardcheck.operators.contract import RESULT_SCHEMA, evaluate_rules, load_rules
 from wardcheck.operators.merge import constraint_rejects, constraint_summary
 from wardcheck.operators.sketches import approx_distinct, approx_quantiles
-from wardcheck.operators.transforms import (filter_by_date_column, filter_date_scope, first_k)
+from wardcheck.operators.transforms import (filter_by_date_column, filter_date_scope, filter_in_list,
+                                            first_k)
+from wardcheck.plans import audit as A
 from wardcheck.plans import loading as L
 from wardcheck.plans import marts as M
 from wardcheck.plans import reports as R
 from wardcheck.plans import warehouse as W
 from wardcheck.sources import read_csv, read_table, write_csv
 from wardcheck.streaming import visits as S
-from wardcheck.workspace import new_workspace
+from wardcheck.workspace import lasting_folder, new_workspace
 
 # Cutoff day of the normalised loads and of the layer checks that compare with them.
 LOAD_DATE_SCOPE = "2026-12-31"
@@ -325,6 +327,35 @@ def run_daily_load(spark: SparkSession, folder: str, date_scope: str = LOAD_DATE
     return L.run_daily_load(spark, _feeds(spark, folder), root, tables, date_scope)
 
 
+def load_run_log(spark: SparkSession, folder: str, date_scope: str = LOAD_DATE_SCOPE,
+                 log: str | None = None) -> DataFrame:
+    """What each stage of a normalised load did, also added to the lasting log."""
+    tables = L.NormalisedTables.at(new_workspace(spark, "logged-load"), _base_files(folder))
+    return A.load_with_log(spark, _feeds(spark, folder), tables, date_scope, log or lasting_folder(spark, "load-log"))
+
+
+def _judged_load(spark: SparkSession, folder: str, date_scope: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The staged rows with the rules they break, and the visits table, after a normalised load."""
+    tables = L.NormalisedTables.at(new_workspace(spark, "judged-load"), _base_files(folder))
+    L.load_normalized(spark, _feeds(spark, folder), tables, date_scope)
+    f, p, v = tables.read(spark)
+    return A.judge_staging(_feeds(spark, folder), f, p, date_scope), v
+
+
+def quarantine_report(spark: SparkSession, folder: str, date_scope: str = LOAD_DATE_SCOPE,
+                      log: str | None = None) -> DataFrame:
+    """Every staged row that a normalised load turned away, with the rules it breaks; the rows are
+    also added to a lasting log."""
+    judged, _ = _judged_load(spark, folder, date_scope)
+    return A.keep_in_log(A.rejected_rows(judged), log or lasting_folder(spark, "quarantine-log"), A.new_load_run())
+
+
+def reconcile_monthly_costs(spark: SparkSession, folder: str, date_scope: str = LOAD_DATE_SCOPE) -> DataFrame:
+    """Treatment cost per month as staged, rejected and loaded, to find lost or doubled money."""
+    judged, visits = _judged_load(spark, folder, date_scope)
+    return A.monthly_costs(judged[W.SRC_VISITS], visits)
+
+
 # --- marts ------------------------------------------------------------------------
 
 def avg_time_by_type_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,6 +593,17 @@ def last_week_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def compare_exported_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in which the report exported from the as-shipped mart differs from the correct mart."""
+    f, _, v = _layers(spark, folder)
+    shipped_facilities = filter_in_list(f, "facility_type", M.SHIPPED_TYPES)
+    shipped = M.avg_time_as_shipped(M.report_week_visits(v, shipped_facilities), f)
+    path = f"{new_workspace(spark, 'exported-report')}/last_week"
+    write_csv(M.with_display_headers(M.last_week_report(shipped)).coalesce(1), path)
+    correct = M.last_week_report(M.avg_time_by_type_date(M.report_week_visits(v, f), f))
+    return R.compare_exported_report(spark, path, correct)
+
+
 def report_chart_minimums(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest daily average per facility type over the report week, with its share."""
     f, _, v = _layers(spark, folder)

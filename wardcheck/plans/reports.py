@@ -8,13 +8,16 @@ cell array, so parsing needs no shuffle; only the comparison with the mart joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardcheck.functions import decimal_text
-from wardcheck.operators.diff import ATOL, RTOL
+from wardcheck.operators.diff import ATOL, RTOL, multiset_differences
 from wardcheck.operators.markup import document_columns
+from wardcheck.operators.transforms import clean_frame
 from wardcheck.plans.marts import REPORT_DAYS, REPORT_HEADERS
+from wardcheck.sources import read_csv
 from wardcheck.workspace import checkpoint_dir
 
 TYPE_HEADER = REPORT_HEADERS["facility_type"]
@@ -111,3 +114,19 @@ def reconcile_reports(snapshots: DataFrame, avg_mart: DataFrame, num_columns: in
                             F.lit(None).cast("string").alias("report_value"),
                             F.lit(None).cast("string").alias("mart_value"))
     return diffs.unionByName(dups).unionByName(bad)
+
+
+def compare_exported_report(spark: SparkSession, path: str, expected: DataFrame) -> DataFrame:
+    """Rows that an exported report and the ``expected`` one hold in different numbers.
+
+    Both lose the white space around cells; dates compare as dates and averages as numbers, so
+    neither order nor formatting counts.
+    """
+    def typed(report: DataFrame) -> DataFrame:
+        return clean_frame(report).select("facility_type", F.to_date("visit_date").alias("visit_date"),
+                                          F.col("avg_time_spent").cast("decimal(23,2)").alias("avg_time_spent"))
+
+    text = T.StructType([T.StructField(h, T.StringType()) for h in REPORT_HEADERS.values()])
+    exported = read_csv(spark, path, text).toDF(*REPORT_HEADERS)
+    return multiset_differences(typed(exported), typed(expected)) \
+        .withColumnsRenamed({"expected_copies": "report_copies", "actual_copies": "mart_copies"})

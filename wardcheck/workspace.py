@@ -44,5 +44,13 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/wardcheck-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A folder that all runs of a job share, for logs.  It outlives the session only where
+    ``spark.wardcheck.workspace`` or ``spark.checkpoint.dir`` is set."""
+    root = (spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or checkpoint_dir(spark))
+    return f"{root.rstrip('/')}/wardcheck-{label}"
+
+
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
