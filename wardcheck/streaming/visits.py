@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcheck.functions import mean_half_up, month_key, to_day
+from wardcheck.functions import mean_half_up, month_key, ntz, to_day
 from wardcheck.operators.keys import assign_dense_ids, max_id
 from wardcheck.operators.merge import new_key_rows, split_valid
 from wardcheck.plans.loading import VISIT_KEY, resolve_visit_keys
@@ -25,6 +25,9 @@ from wardcheck.plans.warehouse import AVG_MART, RESOLVED_VISIT_CONSTRAINTS, VISI
 from wardcheck.sources import ParquetTable, path_exists, write_partitioned
 from wardcheck.workspace import checkpoint_dir
 
+# Each batch costs a look at the target table, so it should bring many files.
+FILES_PER_BATCH = 200
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -32,7 +35,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(p))
 
 
-def read_visit_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_visit_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Staged visits as a stream from a Parquet folder, or from a single Parquet file."""
     reader = spark.readStream.schema(VISIT_FEED).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
@@ -54,7 +57,10 @@ def merge_visit_batch(batch: DataFrame, facilities: DataFrame, patients: DataFra
     resolved, unresolved = resolve_visit_keys(batch, facilities, patients, date_scope)
     valid, rejected = split_valid(resolved, RESOLVED_VISIT_CONSTRAINTS)
     target = visits.read(spark)
-    fresh = new_key_rows(valid.dropDuplicates(VISIT_KEY), target, [(k, k) for k in VISIT_KEY])
+    # Only visits of the batch's time range can have its keys; the bounds reach the scan.
+    first, last = valid.agg(F.min("visit_timestamp").cast("string"), F.max("visit_timestamp").cast("string")).first()
+    near = target.where(F.col("visit_timestamp").between(ntz(first), ntz(last))) if first else target.limit(0)
+    fresh = new_key_rows(valid.dropDuplicates(VISIT_KEY), near, [(k, k) for k in VISIT_KEY])
     order = ["visit_timestamp", "facility_id", "patient_id", "treatment_cost", "duration_minutes"]
     inserted = assign_dense_ids(fresh, order, max_id(target))
     rejected.write.mode("overwrite").parquet(f"{quarantine}/invalid/batch={batch_id}")
@@ -65,7 +71,7 @@ def merge_visit_batch(batch: DataFrame, facilities: DataFrame, patients: DataFra
 def start_visit_merge(spark: SparkSession, source: str, facilities: DataFrame, patients: DataFrame,
                       visits: ParquetTable, quarantine: str, checkpoint: str,
                       date_scope: str | _dt.date, available_now: bool = True,
-                      max_files_per_trigger: int = 1) -> StreamingQuery:
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the streaming insert-only merge of staged visits into ``visits``."""
     checkpoint_dir(spark)
     stream = read_visit_stream(spark, source, max_files_per_trigger)
@@ -105,7 +111,7 @@ def publish_day_averages(batch: DataFrame, mart_path: str) -> None:
 
 def start_day_averages(spark: SparkSession, source: str, facilities: DataFrame, mart_path: str,
                        checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start keeping the average-time mart current from streamed staged visits.
 
     Visits match facilities on ``facility_id = external_id``.  The aggregation keeps
@@ -123,7 +129,12 @@ def start_day_averages(spark: SparkSession, source: str, facilities: DataFrame,
         F.count("duration_minutes").alias("_n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_day_averages(batch, mart_path)
+        # Publishing reads the batch several times; its aggregation should run once.
+        batch.persist()
+        try:
+            publish_day_averages(batch, mart_path)
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
