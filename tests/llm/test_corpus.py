@@ -165,6 +165,22 @@ def test_word_probabilities_sum_to_one(spark):
         assert math.isclose(total, 1, abs_tol=1e-6)
 
 
+def test_pairs_seen_once_count_wherever_they_are_looked_up(spark):
+    rng = random.Random(6)
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
+    learnt = [" ".join(words[i:i + 40]) for i in range(0, 4000, 40)]
+    rare = [f"rare{i}" for i in range(20)]
+    # The last two hold the same words, but only the first of them has pairs that were seen.
+    docs = documents(spark, [*learnt, " ".join(rare), " ".join(rare), " ".join(rare[::2] + rare[1::2])])
+    scores = []
+    for in_memory in (100_000, 50, 1):
+        rows = language_model.score_texts(docs, "doc_id", "text", F.col("doc_id") <= 100, in_memory).collect()
+        scores.append({r.id: (r.n_known, r.base_score, r.score) for r in rows})
+    assert scores[0][101][2] > scores[0][102][2] + 1
+    for other in scores[1:]:
+        assert all(other[i] == pytest.approx(scores[0][i], abs=1e-6) for i in range(103))
+
+
 def test_scores_of_odd_texts_are_finite(spark, odd):
     docs, texts = odd
     for training in (F.lit(True), F.lit(False)):

@@ -5,13 +5,14 @@ partitioned tables.  Good-Turing estimates discount small counts; what they free
 words, and after each word to the words never seen there, with weights that make all
 probabilities sum to one exactly.
 
-Pairs enter the model from a fixed share of all pairs on, and so do the words that executors
-keep in memory.  By that share their number has a bound at any corpus size, so they are
-broadcast.  All other words are looked up by a join with the table of counts.
+All pairs and words belong to the model, those seen once included.  The most frequent ones are
+broadcast, in a number with a bound at any corpus size.  All others are looked up by a join with
+the table of their weights, so what is in memory has no effect on the scores.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +27,8 @@ from wardcheck.llm.near_duplicates import WordHashes, mix
 from wardcheck.workspace import new_workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: A pair or word with this share of all has a place in memory, so there are 5 million at most.
-MEMORY_SHARE = 2e-7
+#: So many words and so many pairs have a place in memory at most.
+IN_MEMORY = 2_000_000
 LARGEST_DISCOUNTED = 5
 CHUNK_TOKENS = 2_000_000
 END = np.uint64(0)
@@ -100,6 +101,13 @@ def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return n * np.where(n < len(factors), factors[np.minimum(n, len(factors) - 1)], 1.0)
 
 
+def discounted_column(n: Column, factors: np.ndarray) -> Column:
+    kept = F.lit(1.0)
+    for r, factor in enumerate(factors.tolist()[1:], 1):
+        kept = F.when(n == r, factor).otherwise(kept)
+    return n * kept
+
+
 @dataclass
 class KatzModel:
     """Sorted arrays for lookups; all probabilities are base-10 logarithms."""
@@ -113,6 +121,7 @@ class KatzModel:
     backoff: np.ndarray
     pairs: np.ndarray
     pair_scores: np.ndarray
+    table: str  # folder with the weights of all pairs, and of the words that aren't in the arrays
 
     def word_score(self, n: np.ndarray) -> np.ndarray:
         """Probability of a word seen ``n`` times, without regard to the word before."""
@@ -132,47 +141,71 @@ def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: fl
     return np.where(found, values[place], missing), found
 
 
-def build_model(words: DataFrame, pairs: DataFrame) -> KatzModel:
-    """Make the model from the counts of all ``words``, and of ``pairs`` seen twice or more."""
-    total, types = (x or 0 for x in words.select(F.sum("n"), F.count(F.lit(1))).first())
-    few = F.col("n") <= LARGEST_DISCOUNTED + 1
-    of_words = {r["n"]: r["count"] for r in words.where(few).groupBy("n").count().collect()}
-    of_pairs = {r["n"]: r["count"] for r in pairs.where(few).groupBy("n").count().collect()}
-    # Each token is the second word of one pair, which leaves those seen once.
-    of_pairs[1] = total - (pairs.select(F.sum("n")).first()[0] or 0)
-    least = max(2, int(total * MEMORY_SHARE))
+def least_in_memory(count_of_counts: dict[int, int], limit: int) -> int:
+    """The smallest count from which on no more than ``limit`` n-grams were seen so often."""
+    held = 0
+    for n in sorted(count_of_counts, reverse=True):
+        held += count_of_counts[n]
+        if held > limit:
+            return n + 1
+    return 1
 
-    def arrays(df: DataFrame) -> list[np.ndarray]:
-        frame = df.where(F.col("n") >= least).toArrow()
-        return [frame[c].to_numpy().astype(np.int64) for c in df.columns]
 
-    word, count = arrays(words.select("word", "n"))
-    order = np.argsort(word.view(np.uint64))
-    word, count = word.view(np.uint64)[order], count[order]
-    factors = discounts(of_words)
+def build_model(words: DataFrame, pairs: DataFrame, in_memory: int = IN_MEMORY) -> KatzModel:
+    """Make the model from the counts of all ``words`` and ``pairs``."""
+    spark, folder = words.sparkSession, new_workspace(words.sparkSession, "katz")
+    total, types = (x or 0 for x in words.select(F.sum("n"), F.count(F.lit(1))).first())
+    # No more than ``in_memory`` n-grams reach the last count, which stands for all above it.
+    last = total // in_memory + LARGEST_DISCOUNTED + 2
+    of_words, of_pairs = ({r["n"]: r["count"] for r in df.groupBy(F.least("n", F.lit(last)).alias("n")).count().collect()}
+                          for df in (words, pairs))
+    least_word = least_in_memory(of_words, in_memory)
+    # A word is at least as frequent as its pairs, so both words of a pair in memory are there too.
+    least_pair = max(least_word, least_in_memory(of_pairs, in_memory))
+    factors, pair_factors = discounts(of_words), discounts(of_pairs)
     freed = sum(r * n * (1 - factors[r]) for r, n in of_words.items() if r <= LARGEST_DISCOUNTED) / max(total, 1)
     # Chao's estimate of how many words were never seen; each gets an equal part of what is free.
     unseen_types = max(1.0, of_words.get(1, 0) ** 2 / (2 * of_words.get(2, 0) + 1))
-    model = KatzModel(total, types, factors, max(freed, 1e-12) / unseen_types, word, count, np.zeros(len(word)),
-                      np.empty(0, np.uint64), np.empty(0))
-
-    before, after_it, n = arrays(pairs.select("before", "word", "n"))
-    before, after_it = before.view(np.uint64), after_it.view(np.uint64)
-    # A word is at least as frequent as its pairs, so all of theirs are in memory.
-    place = np.searchsorted(word, before)
-    probability = discounted(n, discounts(of_pairs)) / count[place] if len(n) else np.empty(0)
-    single = 10 ** model.word_score(count[np.searchsorted(word, after_it)]) if len(n) else np.empty(0)
-    seen, single = (np.bincount(place, x, len(word)) for x in (probability, single))
+
+    single = discounted_column(F.col("n"), factors) / max(total, 1)
+    pairs.join(words.select("word", single.alias("single")), "word").write.parquet(f"{folder}/pairs")
+    known = spark.read.schema("word long, before long, n long, single double").parquet(f"{folder}/pairs")
+    kept = discounted_column(F.col("n"), pair_factors)
+    following = known.groupBy(F.col("before").alias("word")).agg(F.sum(kept).alias("kept"), F.sum("single").alias("singles"))
+    seen = F.coalesce(F.col("kept") / F.col("n"), F.lit(0.0))
     # After a word that only frequent pairs follow, undiscounted counts may leave nothing for others.
-    scale = np.where(seen > 1 - 1e-6, (1 - 1e-6) / np.maximum(seen, 1e-12), 1.0)
-    model.backoff = np.log10((1 - seen * scale) / np.maximum(1 - single, 1e-12))
-    keys = pair_keys(before, after_it)
-    order = np.argsort(keys)
-    model.pairs, model.pair_scores = keys[order], np.log10(probability * scale[place])[order]
-    return model
+    scale = F.when(seen > 1 - 1e-6, (1 - 1e-6) / seen).otherwise(1.0)
+    backoff = F.log10((1 - seen * scale) / F.greatest(1 - F.coalesce("singles", F.lit(0.0)), F.lit(1e-12)))
+    words.join(following, "word", "left").select("word", "n", backoff.alias("backoff"), (scale / F.col("n")).alias("share")) \
+        .write.parquet(f"{folder}/words")
+    weighed = spark.read.schema("word long, n long, backoff double, share double").parquet(f"{folder}/words")
+
+    # A pair outside memory has what its score exceeds that of an unseen pair by, since readers add up both.
+    score = F.log10(kept * F.col("share"))
+    value = F.when(F.col("n") >= least_pair, score).otherwise(score - F.col("backoff") - F.log10("single"))
+    scored = known.join(weighed.select(F.col("word").alias("before"), "backoff", "share"), "before") \
+        .select("before", "word", "n", value.alias("value"))
+    rare = weighed.where(F.col("n") < least_word).select(
+        F.lit(None).cast("long").alias("before"), "word", "n", (F.col("backoff") + F.log10(single)).alias("value"))
+    scored.unionByName(rare).write.parquet(f"{folder}/scored")
+    table = spark.read.schema("before long, word long, n long, value double").parquet(f"{folder}/scored")
+
+    def arrays(df: DataFrame) -> list[np.ndarray]:
+        frame = df.toArrow()
+        return [frame[c].to_numpy() for c in df.columns]
 
+    word, count, weight = arrays(weighed.where(F.col("n") >= least_word).select("word", "n", "backoff"))
+    order = np.argsort(word.view(np.uint64))
+    common = table.where(F.col("before").isNotNull() & (F.col("n") >= least_pair))
+    before, after_it, scores = arrays(common.select("before", "word", "value"))
+    keys = pair_keys(before.view(np.uint64), after_it.view(np.uint64))
+    by_key = np.argsort(keys)
+    return KatzModel(total, types, factors, max(freed, 1e-12) / unseen_types, word.view(np.uint64)[order], count[order],
+                     weight[order], keys[by_key], scores[by_key], f"{folder}/scored")
 
-def score_texts(documents: DataFrame, id_column: str, text_column: str, training: Column) -> DataFrame:
+
+def score_texts(documents: DataFrame, id_column: str, text_column: str, training: Column,
+                in_memory: int = IN_MEMORY) -> DataFrame:
     """``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of each row.
 
     The model learns from the rows where ``training`` is true.  Words are told apart by 64-bit
@@ -182,11 +215,11 @@ def score_texts(documents: DataFrame, id_column: str, text_column: str, training
     spark = documents.sparkSession
     folder = new_workspace(spark, "ngrams")
     counts = count_ngrams(documents.where(training).select(text_column))
-    counts.where("before is null or n > 1").withColumn("words", F.when(F.col("before").isNull(), 1).otherwise(2)) \
+    counts.withColumn("words", F.when(F.col("before").isNull(), 1).otherwise(2)) \
         .write.partitionBy("words").parquet(folder)
     table = spark.read.schema("before long, word long, n long, words int").parquet(folder)
     words = table.where("words = 1").select("word", "n")
-    model = build_model(words, table.where("words = 2").select("before", "word", "n"))
+    model = build_model(words, table.where("words = 2").select("before", "word", "n"), in_memory)
     shared = spark.sparkContext.broadcast(vars(model))
 
     def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[list[tuple]]:
@@ -205,29 +238,33 @@ def score_texts(documents: DataFrame, id_column: str, text_column: str, training
                 sums = [np.bincount(document, x, len(parts)).tolist() for x in (common, base, score)]
                 keys = rows[i:i + 200]
                 # A document's own row has a word that no join finds, or adds nothing where it does.
-                yield list(zip(keys, ids[i:i + 200], keys, [0] * len(keys), lengths.tolist(), *sums))
-                rare = np.flatnonzero(~common)
-                if len(rare):
-                    key = mix(all_words[rare] + np.uint64(1)) + document[rare].astype(np.uint64)
-                    _, first, times = np.unique(key, return_index=True, return_counts=True)
-                    at = rare[first]
-                    yield [(keys[d], None, w, k, 0, 0.0, 0.0, 0.0) for d, w, k in zip(
-                        document[at].tolist(), all_words[at].view(np.int64).tolist(), times.tolist())]
+                yield list(zip(keys, ids[i:i + 200], [None] * len(keys), keys, [0] * len(keys), lengths.tolist(), *sums))
+                for wanted, first_words in ((~common, None), (~paired, before)):
+                    at = np.flatnonzero(wanted)
+                    key = all_words[at] if first_words is None else pair_keys(first_words[at], all_words[at])
+                    _, first, times = np.unique(mix(key + np.uint64(1)) + document[at].astype(np.uint64),
+                                                return_index=True, return_counts=True)
+                    at = at[first]
+                    firsts = [None] * len(at) if first_words is None else first_words[at].view(np.int64).tolist()
+                    yield [(keys[d], None, a, w, k, 0, 0.0, 0.0, 0.0) for d, a, w, k in zip(
+                        document[at].tolist(), firsts, all_words[at].view(np.int64).tolist(), times.tolist())]
 
     long, double = T.LongType(), T.DoubleType()
     fields = [T.StructField("row", long), T.StructField("id", documents.schema[id_column].dataType),
-              T.StructField("word", long), T.StructField("times", long), T.StructField("n_tokens", long),
-              T.StructField("n_known", double), T.StructField("base", double), T.StructField("score", double)]
+              T.StructField("before", long), T.StructField("word", long), T.StructField("times", long),
+              T.StructField("n_tokens", long), T.StructField("n_known", double), T.StructField("base", double), T.StructField("score", double)]
     parts = map_rows(documents.select(F.monotonically_increasing_id(), id_column, text_column), partition, fields)
-    n = F.coalesce("n", F.lit(0))
-    kept = F.lit(1.0)
-    for r, factor in enumerate(model.factors.tolist()[1:], 1):
-        kept = F.when(n == r, factor).otherwise(kept)
-    word_score = F.log10(F.when(n > 0, n * kept / max(model.total, 1)).otherwise(model.unseen))
+    key = F.xxhash64("before", "word").alias("key")
+    weights = spark.read.schema("before long, word long, n long, value double").parquet(model.table) \
+        .select(key, F.when(F.col("before").isNull(), F.col("n")).alias("n"), "value")
+    single, n = ~F.col("is_pair"), F.coalesce("n", F.lit(0))
     base_score = F.log10((n + 0.5) / (model.total + 0.5 * (model.types + 1)))
-    return (parts.join(words, "word", "left").groupBy("row").agg(
+    # A word that was never seen has no weight in the table, nor has a pair.
+    value = F.coalesce("value", F.when(single, math.log10(model.unseen)).otherwise(0.0))
+    return (parts.select("*", key, F.col("before").isNotNull().alias("is_pair")).drop("before", "word")
+            .join(weights, "key", "left").groupBy("row").agg(
         F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * base_score).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * word_score).alias("score"))
+        F.sum(F.col("n_known") + F.when(single & (n > 0), F.col("times")).otherwise(0)).cast("long").alias("n_known"),
+        F.sum(F.col("base") + F.when(single, F.col("times") * base_score).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("score") + F.col("times") * value).alias("score"))
         .select("id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"))
