@@ -212,6 +212,18 @@ def test_quality_rejects_junk_but_few_good_documents(spark):
     assert without_labels.count() == 1550
 
 
+def test_quality_rejects_junk_where_labels_are_few(spark):
+    rng = random.Random(8)
+    # Made-up texts; 160 labels are enough for a stratum, the others have to share theirs.
+    good = [(lang, prose(rng, 60)) for lang, n in (("en", 300), ("de", 160), ("fr", 100), ("es", 60)) for _ in range(n)]
+    junk = [(lang, " ".join(w + "###" for w in prose(rng, 60).split())) for lang in ("en", "de", "fr", "es", "it", None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(good + junk)], "doc_id long, lang string, text string")
+    for labels in (620, 200):  # with 200 only English has enough
+        labelled = docs.where(F.col("doc_id") < labels).select("doc_id")
+        rows = quality.judge_quality(docs, "doc_id", "text", "lang", ["de", "en", "es", "fr"], labelled).where("kept")
+        assert {r.record.doc_id for r in rows.collect()} == set(range(len(good)))
+
+
 def test_url_rules_and_trained_verdicts(spark):
     model = url_filter.train_url_model(url_filter.labelled_urls(spark))
     # Site names that training never saw, made of parts that it did.

@@ -2,13 +2,16 @@
 
 Each document gets a few signals of junk.  For each stratum, labelled good documents that no
 cutoff was fitted to show how many of them a cutoff would reject.  An exact binomial bound tells
-whether the true share of rejected good documents is below its limit.  Cutoffs are tested from
-the most lenient to the strictest, up to the first that fails, which needs no correction for
-their number; strata and signals share the error probability, and signals share the limit.
+whether the true share of rejected good documents is below its limit.  The cutoffs of all signals
+are tested together, from the most lenient to the strictest, up to the first that fail.  This
+needs no correction for their number; only strata share the error probability.  Strata with too
+few labels for any cutoff are tested as one.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +19,11 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: The signals that have cutoffs, from the most lenient to the strictest.
+#: The signals that have cutoffs, from the most lenient to the strictest; those in the same place are tested together.
 CUTOFFS = {
     "marks_per_word": [4.0, 2.0, 1.5, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3],
-    "capital_share": [0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
-    "repeated_line_share": [0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
+    "capital_share": [1.0, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
+    "repeated_line_share": [1.0, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
 }
 #: Good documents that may be rejected, and the probability that any stratum exceeds that.
 MAX_FALSE_REJECTION = 0.03
@@ -129,34 +132,42 @@ def _stratum(column: str, strata: list[str]) -> Column:
 def select_cutoffs(documents: DataFrame, good: DataFrame, id_column: str, text_column: str, stratum_column: str,
                    strata: list[str], max_false_rejection: float = MAX_FALSE_REJECTION,
                    error_probability: float = ERROR_PROBABILITY) -> DataFrame:
-    """``stratum`` and one column for each signal: its strictest safe cutoff, or null without one.
+    """``stratum`` and one column for each signal: its strictest safe cutoff.
 
-    ``good`` has the ids of the labelled good documents in its only column.  There is one row for
-    each of ``strata`` and ``other`` at most, so the result is small.
+    ``good`` has the ids of the labelled good documents in its only column.  Strata with too few of
+    them share the cutoffs that are safe for all such strata together or, where these have too few
+    as well, for all documents.  There is one row for each of ``strata`` and ``other`` at most, and
+    none for those without a safe cutoff.
     """
-    levels = [F.struct(F.lit(name).alias("signal"), sum(
-        (F.col(name) >= c).cast("int") for c in cutoffs).alias("level")) for name, cutoffs in CUTOFFS.items()]
     # Signals are costly, so unlabelled documents are left out before any is computed.
     columns = [F.col(f"`{c}`") for c in dict.fromkeys((id_column, text_column, stratum_column))]
     labelled = documents.select(*columns).join(good.toDF("_good"), F.col(f"`{id_column}`") == F.col("_good"), "left_semi")
-    held_out = with_signals(labelled, text_column).select(_stratum(stratum_column, strata).alias("stratum"),
-                                                          F.array(*levels).alias("levels"))
-    # A document that reaches a strict cutoff has fewer levels than one that reaches a lenient one:
-    # level counts the cutoffs at or below the value, so the i-th most lenient needs all but i.
-    counted = held_out.select("stratum", F.explode("levels").alias("x")).groupBy("stratum", "x.signal", "x.level") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    table = [(name, len(cutoffs) - i, c) for name, cutoffs in CUTOFFS.items() for i, c in enumerate(cutoffs)]
-    cutoffs = documents.sparkSession.createDataFrame(table, "signal string, least int, cutoff double")
-    alpha = max_false_rejection / len(CUTOFFS)
-    delta = error_probability / len(CUTOFFS) / (len(strata) + 1)
-    tested = (counted.join(F.broadcast(cutoffs), "signal").groupBy("stratum", "signal", "cutoff")
-              .agg(F.sum(F.when(F.col("level") >= F.col("least"), F.col("n")).otherwise(0)).alias("rejected"),
-                   F.sum("n").alias("n")))
-    in_order = Window.partitionBy("stratum", "signal").orderBy(F.desc("cutoff"))
-    safe = tested.select("*", (binomial_bound(F.col("rejected"), F.col("n"), alpha) <= delta).alias("safe")) \
-        .select("*", F.min("safe").over(in_order).alias("all_safe")).where("all_safe")
-    return safe.groupBy("stratum").agg(*[F.min(F.when(F.col("signal") == s, F.col("cutoff"))).alias(f"{s}_cutoff")
-                                         for s in CUTOFFS])
+    # The number of steps that reject a document; a step that does is followed by stricter ones only.
+    level = F.greatest(*[sum((F.col(name) >= c).cast("int") for c in cutoffs) for name, cutoffs in CUTOFFS.items()])
+    counted = with_signals(labelled, text_column).groupBy(_stratum(stratum_column, strata).alias("stratum"),
+                                                          level.alias("level")).count()
+    levels = {name: Counter() for name in [*strata, OTHER]}
+    for r in counted.collect():
+        levels[r["stratum"]][r["level"]] += r["count"]
+
+    delta = error_probability / len(levels)
+    enough = math.ceil(math.log(delta) / math.log(1 - max_false_rejection))
+    few = [name for name, n in levels.items() if n.total() < enough]
+    pooled = sum((levels[name] for name in few), Counter())
+    if pooled.total() < enough:
+        pooled = sum(levels.values(), Counter())
+    steps = list(zip(*CUTOFFS.values()))
+    table = []
+    for name, own in levels.items():
+        n = pooled if name in few else own
+        table += [(name, i, sum(k for x, k in n.items() if x >= len(steps) - i), n.total(), *step)
+                  for i, step in enumerate(steps)]
+    tested = documents.sparkSession.createDataFrame(table, "stratum string, step int, rejected long, n long, " + ", ".join(
+        f"{name}_cutoff double" for name in CUTOFFS))
+    in_order = Window.partitionBy("stratum").orderBy("step")
+    safe = binomial_bound(F.col("rejected"), F.col("n"), max_false_rejection) <= delta
+    return tested.withColumn("safe", safe).withColumn("all_safe", F.min("safe").over(in_order)).where("all_safe") \
+        .groupBy("stratum").agg(*[F.min(f"{name}_cutoff").alias(f"{name}_cutoff") for name in CUTOFFS])
 
 
 def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratum_column: str, strata: list[str],
@@ -165,8 +176,8 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratu
 
     A document fails the base rules with fewer than ``min_words`` words or with more than
     ``max_repeated_percent`` of them in repeated windows.  Others are rejected where a signal
-    reaches its stratum's cutoff; with too few labels for a guarantee there is none, and they are
-    kept.  Values outside ``strata``, null included, form one stratum.  Null ids have no labels.
+    reaches its stratum's cutoff; where all labels are too few for a guarantee there is none, and they
+    are kept.  Values outside ``strata``, null included, form one stratum.  Null ids have no labels.
     """
     signals = with_signals(documents, text_column)
     cutoffs = select_cutoffs(documents, good, id_column, text_column, stratum_column, strata)
