@@ -71,6 +71,23 @@ def test_personal_data_labels_spread_to_similar_mentions(spark):
     assert [found[i] for i in range(30, 34)] == [[], [], [("card", True)], [("ip", True)]]
 
 
+@pytest.mark.parametrize("others", [0, 1])
+def test_personal_data_is_found_however_often_it_is_repeated(spark, others):
+    # Invented numbers; with ``others`` about half of all numbers are no personal data.
+    first, forms = "call +1 (743) 555-3824", ["743 555 3824", "(743) 555-3824", "7435553824", "555-3824", "743.555.3824 12"]
+    texts = []
+    for n in (1, 2, 5, 50):
+        for form in forms:
+            texts.append(". ".join([first, *[f"again {form} or" for _ in range(n)]]))
+    filler = ["ring +49 30 5550 1234"] * 200 + ["order 5550000001"] * 200 * others
+    rows = personal_data.find_personal_data(documents(spark, texts + filler), "doc_id", "text").collect()
+    spans = {r.id: r.spans for r in rows}
+    for i, text in enumerate(texts):
+        form = forms[i % len(forms)].removesuffix(" 12").lstrip("(")
+        repeats = [text[s.start:s.end] for s in spans[i] if s.kind == "phone" and not s.by_pattern]
+        assert repeats == [form] * (1, 2, 5, 50)[i // len(forms)]
+
+
 def brute_force_classes(texts, size, percent):
     sets = []
     for t in texts:

@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Mentions
 accepts, such as a phone number repeated without its country code, are judged by a skip-chain
 conditional random field.  Its nodes are the mentions of a document, with edges between
 neighbours (the chain) and between distant mentions that end in the same digits or name the same
-mailbox (the skips).  Loopy message passing spreads the labels of the accepted mentions.
+mailbox (the skips).  Each of these is linked to an accepted one, so it doesn't matter how many
+there are.  Loopy message passing spreads the labels of the accepted mentions.
 
 The potentials are counted on the documents themselves.  A mention without a label may still be
 personal data, so the share of labelled mentions of its shape is corrected for the patterns'
@@ -35,6 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[().-]{0,2}[0-9]){6,}")
+_SPACED_NUMBER = re.compile(r"(?<![0-9])[0-9](?:[().-]{0,2}+(?:\x20[().-]{0,2}+)?+[0-9]){6,}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 PATTERN_RECALL = 0.95
@@ -85,10 +87,40 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     return sorted(spans), partial
 
 
+def spaced_repeats(text: str, spans: list[Span]) -> list[Span]:
+    """Numbers with spaces inside that repeat the last seven digits or more of an accepted number.
+
+    Other numbers may stand before and after them, with no more than a space between.
+    """
+    accepted: dict[str, str] = {}
+    for a, kind, b in spans:
+        if KINDS[kind] in ("card", "phone"):
+            digits = _NOT_DIGIT.sub("", text[a:b])
+            accepted.setdefault(digits[-7:], digits)
+    found: list[Span] = []
+    for m in _SPACED_NUMBER.finditer(text) if accepted else ():
+        if "\x20" not in m.group():
+            continue
+        places = [i for i in range(m.start(), m.end()) if "0" <= text[i] <= "9"]
+        digits = "".join([text[i] for i in places])
+        # Where groups of digits start, and the end of the last.
+        bounds = {0, len(places), *(i for i in range(1, len(places)) if places[i] > places[i - 1] + 1)}
+        free = 0
+        for end in range(7, len(digits) + 1):
+            number = accepted.get(digits[end - 7:end]) if end in bounds and end - 7 >= free else None
+            if number:
+                starts = [i for i in range(end - 7, max(free, end - len(number)) - 1, -1)
+                          if i in bounds and number.endswith(digits[i:end])]
+                if starts:
+                    found.append((places[starts[-1]], NONE, places[end - 1] + 1))
+                    free = end
+    return found
+
+
 def mentions(text: str, spans: list[Span], partial: list[Span]) -> list[Span]:
     """The spans and all further numbers of seven digits or more, or partial addresses, between them."""
     found, last = [], 0
-    others = sorted(partial + [(m.start(), NONE, m.end()) for m in _NUMBER.finditer(text)])
+    others = partial + spaced_repeats(text, spans) + [(m.start(), NONE, m.end()) for m in _NUMBER.finditer(text)]
     for span in sorted(spans + others, key=lambda s: (s[0], s[1])):
         if span[1] != NONE:
             while found and found[-1][1] == NONE and found[-1][2] > span[0]:
@@ -110,13 +142,18 @@ def shape_and_key(mention: str) -> tuple[int, str]:
 
 
 def edges(nodes: list[Span], keys: list[str]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain and skip edges.  A repeated mention is linked to the one before it, not to all others."""
+    """Chain and skip edges.  A repeated mention is linked to the first accepted one, or else to the one before it."""
     chain = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][2] <= CHAIN_CHARS]
+    accepted: dict[str, int] = {}
+    for i, key in enumerate(keys):
+        if nodes[i][1] != NONE:
+            accepted.setdefault(key, i)
     seen: dict[str, int] = {}
     skip = []
     for i, key in enumerate(keys):
-        if key in seen:
-            skip.append((seen[key], i))
+        linked = accepted.get(key, seen.get(key, i))
+        if linked != i:
+            skip.append((linked, i))
         seen[key] = i
     return chain, skip
 
@@ -191,7 +228,8 @@ def add_consistent(text: str, spans: list[Span], partial: list[Span],
         return []  # nothing to spread, or nothing to label
     unary, neighbours, similar = model
     known = [shape_and_key(text[a:b]) for a, _, b in nodes]
-    evidence = np.array([unary[shape] if kind == NONE else np.where(np.arange(NONE + 1) == kind, 0.0, -30.0)
+    # No number of messages may change the label of an accepted mention.
+    evidence = np.array([unary[shape] if kind == NONE else np.where(np.arange(NONE + 1) == kind, 0.0, -1e9)
                          for (shape, _), (_, kind, _) in zip(known, nodes)])
     chain, skip = edges(nodes, [k for _, k in known])
     p = beliefs(evidence, chain + skip, [neighbours] * len(chain) + [similar] * len(skip))
