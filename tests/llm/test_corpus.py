@@ -254,6 +254,16 @@ def test_url_rules_and_trained_verdicts(spark):
     assert all((rows[i].host, rows[i].path, rows[i].rule) == ("", "", None) for i in (97, 98, 99))
 
 
+def test_most_unwanted_sites_are_blocked_though_training_never_saw_them(spark):
+    names = ["cheap-pills", "spam-farm", "adult-x", "free-bets", "ads-track", "casino-win"]
+    assert not set(names) & set(url_filter.BLOCKED_NAMES)
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    urls = [f"https://{prefix}{name}.example.com/en/1" for name in names for prefix in ("", "www.", "m.", "blog.")]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    # The classifier errs on some names, such as "adult-x".
+    assert url_filter.judge_urls(pages, "page_id", "url", model).where("verdict = 'block'").count() >= 0.75 * len(urls)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no vocabulary files")
 def test_spliced_and_packed_tokens_equal_whole_texts(spark, odd):
     from tokenizers import Tokenizer

@@ -25,9 +25,9 @@ RULES = {
 }
 #: Names of sites whose pages are unwanted, and of ordinary ones; invented for training.
 BLOCKED_NAMES = [
-    "ads-server", "ads-track", "track-ads", "adult-video", "adult-x", "xxx-cams", "free-bets", "best-bets", "bet-win",
-    "casino-win", "casino-royal", "online-casino", "poker-win", "slots-free", "cheap-pills", "buy-pills", "pills-shop",
-    "cheap-meds", "spam-farm", "link-farm", "spam-links", "free-money", "fast-loans", "cheap-watches",
+    "ads-server", "track-ads", "adult-video", "xxx-cams", "best-bets", "bet-win", "casino-royal", "online-casino",
+    "poker-win", "slots-free", "buy-pills", "pills-shop", "cheap-meds", "link-farm", "spam-links", "free-money",
+    "fast-loans", "cheap-watches",
 ]
 ALLOWED_NAMES = [
     "library", "university", "museum", "news", "weather", "recipes", "gardening", "history", "science", "astronomy",
