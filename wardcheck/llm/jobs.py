@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator to the tables of a folder.
 
 ``folder`` holds ``documents`` (doc_id, text, lang, ...), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality, ...) and ``pages`` (page_id, url, ...) as ``<table>.parquet``.
+``labels`` (doc_id, quality, ...), ``pages`` (page_id, url, ...) and ``embeddings`` (vec_id,
+embedding) as ``<table>.parquet``.
 Vocabulary files are looked up in ``tokenizers``, by default the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcheck.llm import (
+    alignment,
     decontamination,
     language_model,
+    lexical_search,
     licences,
     near_duplicates,
     packing,
@@ -24,7 +27,9 @@ from wardcheck.llm import (
     sharding,
     token_counts,
     url_filter,
+    vector_search,
 )
+from wardcheck.workspace import new_workspace
 
 LANGUAGES = ["de", "en", "es", "fr"]
 SEQUENCE_LENGTH = 2048
@@ -136,3 +141,31 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, quoted)), ",").alias("labels"),
         F.least(F.lit(1.0), F.greatest(coverage, named.cast("double") * 0.5)).alias("score"))
+
+
+def ranked_documents(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The documents that match each benchmark item best, by their terms."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), "doc_id", "text",
+                                           _table(spark, folder, "benchmark"), "item_id", "text", k) \
+        .select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The embeddings with the highest inner products, for every twentieth id."""
+    return vector_search.search_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k) \
+        .withColumnRenamed("id", "vec_id")
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None,
+                     in_memory: int = alignment.IN_MEMORY) -> DataFrame:
+    """How the tokens of two vocabularies fit together in each document, and how usual these links are."""
+    pieces = _vocabulary("piece_bpe_32k.model", tokenizers)
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), "doc_id", "text",
+                                     _vocabulary("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    path = new_workspace(spark, "aligned")
+    aligned.select(F.monotonically_increasing_id().alias("row"), F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+                   digest.alias("groups_sha256"), "pairs", "times").write.parquet(path)
+    written = spark.read.parquet(path)
+    rated = alignment.rate_links(written, "row", alignment.piece_count(pieces), in_memory)
+    return written.join(rated, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
