@@ -229,9 +229,10 @@ def search_documents(documents: DataFrame, id_column: str, text_column: str, que
         "lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()
     result = None
     for number, rows in enumerate(query_blocks(queries, query_id_column, query_text_column, query_chars)):
+        # No larger than the queries of a block.
         wanted = spark.createDataFrame([(t,) for t in set().union(*(q for _, q in rows))], "term string")
         sizes = index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).select(F.col("t.terms").alias("term"), "t.sizes") \
-            .join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("sizes").alias("df"))
+            .join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(F.sum("sizes").alias("df"))
         weights = {r.term: math.floor(1000 * math.log((2 * count + 2) / (2 * r.df + 1))) for r in sizes.collect()}
         ordered = [[(t, query[t]) for t in in_order(query, weights)] for _, query in rows]
         pairs = sorted({p for query in ordered for p in neighbours([t for t, _ in query])})
