@@ -26,7 +26,7 @@ from wardcheck.workspace import new_workspace
 
 #: A word with the white space before it.  A word goes on after white space other than these three.
 STRETCH = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
-CROSSING = re.compile(rb"[^\s][ \n\t]")
+CROSSING = re.compile(r"\S[ \n\t]")
 REMEMBERED = 300_000
 ENCODED_CHARS = 500_000
 #: So many pairs of linked tokens have a place in memory at most.
@@ -79,7 +79,7 @@ class Aligner:
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.length_a, self.length_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
-        self.whole_texts = any(map(CROSSING.search, self.bytes_a)) or any(map(CROSSING.search, self.bytes_b))
+        self.whole_texts = any(CROSSING.search(t.decode(errors="replace")) for t in self.bytes_a + self.bytes_b)
         self.known: dict[str, tuple | None] = {}
 
     def split(self, text: str | None) -> list[str]:
