@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,7 +29,8 @@ from wardcheck.workspace import new_workspace
 #: A word with the white space before it.  A word goes on after white space other than these three.
 STRETCH = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
 CROSSING = re.compile(r"\S[ \n\t]")
-REMEMBERED = 300_000
+SPAN = attrgetter("id", "begin", "end")
+REMEMBERED = 500_000
 ENCODED_CHARS = 500_000
 #: So many pairs of linked tokens have a place in memory at most.
 IN_MEMORY = 1_000_000
@@ -63,8 +66,8 @@ def piece_count(piece_model: str) -> int:
 
 
 class Aligner:
-    """The aligned tokens of stretches of text: ``(tokens a, tokens b, groups, group texts, link keys)``,
-    or None where the tokens of one side don't hold the text's bytes."""
+    """The aligned tokens of stretches of text: ``(tokens a, tokens b, groups, text of the groups, keys of the links)``.
+    Stretches of which the tokens of one side don't hold the bytes are ``unfit``."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -80,7 +83,11 @@ class Aligner:
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.length_a, self.length_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
         self.whole_texts = any(CROSSING.search(t.decode(errors="replace")) for t in self.bytes_a + self.bytes_b)
-        self.known: dict[str, tuple | None] = {}
+        # Each id as text, with what follows it inside its group and at the end of its side of the group.
+        self.texts = [f"{i}{sign}" for size, end in ((len(self.bytes_a), "|"), (len(self.bytes_b), ";"))
+                      for i in range(size) for sign in (",", end)]
+        self.known: dict[str, tuple] = {}
+        self.unfit: set[str] = set()
 
     def split(self, text: str | None) -> list[str]:
         """The stretches of a text, which gets a space in front."""
@@ -90,24 +97,23 @@ class Aligner:
         """Ids and byte ends of both tokenizers' tokens of a text that starts with a space."""
         data = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
-        a, spans = np.array(found.ids), np.array(found.offsets, np.int64).reshape(-1, 2)
+        a, spans = np.array(found.ids), np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
         if len(data) > len(text):  # these spans count characters
             code = np.frombuffer(text.encode("utf-32-le"), "<u4")
             widths = 1 + (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
             spans = np.concatenate([[0], np.cumsum(widths)])[spans]
         pieces = self.b.encode(text[1:], return_type="proto").pieces  # the space comes from this tokenizer
-        b = np.array([p.id for p in pieces])
-        starts, ends = np.array([p.begin for p in pieces]) + 1, np.array([p.end for p in pieces]) + 1
-        if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
+        b, starts, ends = np.fromiter(chain.from_iterable(map(SPAN, pieces)), np.int64).reshape(-1, 3).T
+        if any(b"".join(map(side.__getitem__, ids.tolist())) != data for side, ids in ((self.bytes_a, a), (self.bytes_b, b))):
             return None
-        return a, refine(spans[:, 0], spans[:, 1], self.length_a[a]), b, refine(starts, ends, self.length_b[b])
+        return a, refine(spans[:, 0], spans[:, 1], self.length_a[a]), b, refine(starts + 1, ends + 1, self.length_b[b])
 
     def align(self, stretches: list[str]) -> None:
         """Encode stretches, of which at most the last may end with white space, as one text."""
         # A word in front keeps the first stretch from being at the text's start.
         found = self.tokens(" a" + "".join(stretches))
         if found is None and len(stretches) == 1:
-            self.known[stretches[0]] = None
+            self.unfit.add(stretches[0])
             return
         if found is None:
             self.align(stretches[:len(stretches) // 2])
@@ -115,25 +121,30 @@ class Aligner:
             return
         a, ends_a, b, ends_b = found
         edges = 2 + np.concatenate([[0], np.cumsum([len(s.encode()) for s in stretches])])
-        cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
-        keys = a[np.searchsorted(ends_a, cuts)].astype(np.int64) * len(self.bytes_b) + b[np.searchsorted(ends_b, cuts)]
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        in_a, in_b = (np.searchsorted(e, shared, "right").tolist() for e in (ends_a, ends_b))
-        groups = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in
-                  zip([0, *in_a], in_a, [0, *in_b], in_b)]
-        at_a, at_b, at_group, at_key = (np.searchsorted(e, edges, "right").tolist() for e in (ends_a, ends_b, shared, cuts))
+        ending = np.zeros(edges[-1] + 1, np.int8)
+        ending[ends_a] += 1
+        ending[ends_b] += 2
+        cuts, shared = np.flatnonzero(ending), np.flatnonzero(ending == 3)
+        links = (a[np.searchsorted(ends_a, cuts)] * len(self.bytes_b) + b[np.searchsorted(ends_b, cuts)]).astype("<i8").tobytes()
+        # All tokens in the order of the group texts: by group, those of a first.
+        last = np.concatenate([ending[ends_a] == 3, ending[ends_b] == 3])
+        group = 2 * np.searchsorted(shared, np.concatenate([ends_a, ends_b]))
+        group[len(a):] += 1
+        order = np.argsort(group, kind="stable")
+        texts = list(map(self.texts.__getitem__, (np.concatenate([a, b + len(self.bytes_a)]) * 2 + last)[order].tolist()))
+        at_a, at_b, at_group, at_cut = (np.searchsorted(e, edges, "right").tolist() for e in (ends_a, ends_b, shared, cuts))
         for i, s in enumerate(stretches):
             self.known[s] = (at_a[i + 1] - at_a[i], at_b[i + 1] - at_b[i], at_group[i + 1] - at_group[i],
-                             ";".join(groups[at_group[i]:at_group[i + 1]]), keys[at_key[i]:at_key[i + 1]].copy())
+                             "".join(texts[at_a[i] + at_b[i]:at_a[i + 1] + at_b[i + 1]]), links[8 * at_cut[i]:8 * at_cut[i + 1]])
 
-    def learn(self, stretches: Iterable[str]) -> None:
-        """Align the stretches that aren't known."""
+    def learn(self, texts: list[list[str]]) -> None:
+        """Align the stretches of some texts that aren't known."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if len(self.unfit) > REMEMBERED:
+            self.unfit.clear()
         part, held = [], 0
-        for s in dict.fromkeys(stretches):
-            if s in self.known:
-                continue
+        for s in set().union(*texts).difference(self.known, self.unfit):
             part.append(s)
             held += len(s)
             if held > ENCODED_CHARS or s[-1].isspace():
@@ -164,16 +175,15 @@ def align_tokens(documents: DataFrame, id_column: str, text_column: str, byte_vo
         for ids, texts in batches:
             for i in range(0, len(ids), 100):
                 split = list(map(aligner.split, texts[i:i + 100]))
-                aligner.learn(s for stretches in split for s in stretches)
+                aligner.learn(split)
                 rows = []
                 for key, stretches in zip(ids[i:i + 100], split):
-                    found = list(map(aligner.known.__getitem__, stretches))
-                    if not found or None in found:
+                    if not stretches or not aligner.unfit.isdisjoint(stretches):
                         rows.append((key, 0, 0, 0, 0, "", b"", b""))
                         continue
-                    n_a, n_b, n_groups, groups, keys = zip(*found)
-                    pairs, times = np.unique(np.concatenate(keys), return_counts=True)
-                    rows.append((key, sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), ";".join(groups),
+                    n_a, n_b, n_groups, groups, links = zip(*map(aligner.known.__getitem__, stretches))
+                    pairs, times = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
+                    rows.append((key, sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), "".join(groups)[:-1],
                                  pairs.astype("<i8").tobytes(), times.astype("<i4").tobytes()))
                 yield rows
 
