@@ -30,7 +30,7 @@ from wardcheck.workspace import new_workspace
 STRETCH = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
 CROSSING = re.compile(r"\S[ \n\t]")
 SPAN = attrgetter("id", "begin", "end")
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 ENCODED_CHARS = 500_000
 #: So many pairs of linked tokens have a place in memory at most.
 IN_MEMORY = 1_000_000
