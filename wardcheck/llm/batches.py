@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,21 +21,20 @@ def field(df: DataFrame, column: str, name: str) -> T.StructField:
     return T.StructField(name, df.schema[column].dataType, True)
 
 
-def map_rows(df: DataFrame, partition: Callable[[Iterator[tuple[list, ...]]], Iterable[list[tuple]]],
+def map_rows(df: DataFrame, partition: Callable[[Iterator[tuple[list, ...]]], Iterable[list[tuple] | tuple[np.ndarray, ...]]],
              fields: list[T.StructField]) -> DataFrame:
     """Apply ``partition`` to the batches of each partition.
 
-    It receives an iterator of batches, each a tuple of column value lists, and yields lists
-    of result rows, so no more than one batch and its results are held at a time.
-    """
+XX    """
     schema = T.StructType(fields)
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (tuple(c.to_pylist() for c in b.columns) for b in batches)
-        for rows in partition(columns):
-            if rows:
-                arrays = [pa.array(values, t) for values, t in zip(zip(*rows), arrow.types)]
+        inputs = (tuple(c.to_pylist() for c in b.columns) for b in batches)
+        for rows in partition(inputs):
+            columns = rows if isinstance(rows, tuple) else list(zip(*rows))
+            if columns:
+                arrays = [pa.array(values, t) for values, t in zip(columns, arrow.types)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ from wardcheck.llm import (
     url_filter,
     vector_search,
 )
-from wardcheck.workspace import new_workspace
+from wardcheck.workspace import new_workspace, written
 
 LANGUAGES = ["de", "en", "es", "fr"]
 SEQUENCE_LENGTH = 2048
@@ -83,7 +83,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest document id that links of near-copies reach from each document."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", size=3, percent=90)
-    smallest = found.where("class is not null").groupBy("class").agg(F.min("id").alias("smallest"))
+    # Written first, so that both sides of the join are plain shuffles and a large class can be split.
+    smallest = written(found.where("class is not null").groupBy("class").agg(F.min("id").alias("smallest")))
     return found.join(smallest, "class", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
 
@@ -99,7 +100,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The junk signals of each document and whether it is kept."""
     judged = quality.judge_quality(_table(spark, folder, "documents"), "doc_id", "text", "lang", LANGUAGES,
-                                   good_documents(spark, folder))
+                                   good_documents(spark, folder), kept_columns=["doc_id", "lang"])
     return judged.select("record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
 

@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 
 from wardcheck.llm.batches import map_rows
 from wardcheck.operators.components import connected_components
-from wardcheck.workspace import checkpoint_dir
+from wardcheck.workspace import written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-TILE_SETS = 2000
+TILE_GRAMS = 500_000
+SET_GRAMS = 500
 CACHED_WORDS = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,9 +78,10 @@ def band(size: int, percent: int) -> int:
 def slice_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if they are similar enough.
 
-    A set takes part in its own size band and, as the smaller partner, in the next.  A band's number
-    of slices exceeds the differences that its largest pairs can have by the ``spare`` slices that may
-    be empty.  Sets with more empty slices than that use them as keys as well.
+    A set takes part in its own size band and, as the smaller partner, in the next.  A band has
+    ``spare + 1`` more slices than its largest pairs can have differences, so similar sets have as many
+    equal slices at least.  Each set leaves out the ``spare`` smallest of its slices, as small ones are
+    often equal by chance: the largest of the equal slices is never among them.
     """
     keys = []
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + _MIX), dtype=np.uint64)])
@@ -87,17 +89,13 @@ def slice_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     for b in (own, own + 1):
         largest = (100 / percent) ** (b + 1)
         differences = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
-        spare = 0 if differences == 0 else 2 + differences // 16
+        spare = 0 if differences == 0 else (differences + 3) // 4
         n = differences + 1 + spare
         # Slice i holds the hashes from i/n to (i+1)/n of their range.
         edges = np.searchsorted(grams >> np.uint64(11), (np.arange(n + 1) * ((1 << 53) / n)).astype(np.uint64))
         sums = total[edges[1:]] - total[edges[:-1]]
-        filled = edges[1:] > edges[:-1]
-        if n - filled.sum() <= spare:
-            place, sums = np.flatnonzero(filled), sums[filled]
-        else:
-            place = np.arange(n)
-        keys.append(mix(mix(sums) + place.astype(np.uint64) * _MIX + np.uint64(b)))
+        place = np.lexsort((np.arange(n), sums, edges[1:] - edges[:-1]))[spare:]
+        keys.append(mix(mix(sums[place]) + place.astype(np.uint64) * _MIX + np.uint64(b)))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -123,19 +121,37 @@ def document_sets(documents: DataFrame, id_column: str, text_column: str, size:
                      T.StructField("n_shingles", long), T.StructField("set", long)])
 
 
+def share_keys(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer rows ``(key, set)`` that connect the same sets.
+
+    Each key keeps one set.  Other sets of the key are connected with that one by a key of their own,
+    which stands for all keys that the two share.  So a frequent key is sent once for many sets.
+    """
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])
+    hub = sets[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    pairs = np.unique(np.stack([sets[~first], hub[~first]]), axis=1)
+    pairs = pairs[:, pairs[0] != pairs[1]]
+    own = mix(mix(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64)).view(np.int64)
+    return np.concatenate([keys[first], own, own]), np.concatenate([sets[first], *pairs])
+
+
 def families(documents: DataFrame, text_column: str, size: int, percent: int) -> DataFrame:
     """``set``, ``family`` of all sets that have an equal slice with another set."""
-    def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[list[tuple]]:
+    def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
         hashes, seen = WordHashes(), set()
         for (texts,) in batches:
-            for i in range(0, len(texts), 500):
-                out = []
-                for text in texts[i:i + 500]:
+            for i in range(0, len(texts), 2000):
+                keys, sets = [], []
+                for text in texts[i:i + 2000]:
                     grams = shingles(text, size, hashes)
                     if len(grams) and (digest := set_id(grams)) not in seen:
                         seen.add(digest)  # a task sends the keys of copies once
-                        out += [(k, digest) for k in slice_keys(grams, percent).tolist()]
-                yield out
+                        keys.append(slice_keys(grams, percent))
+                        sets.append(np.full(len(keys[-1]), digest))
+                if keys:
+                    yield share_keys(np.concatenate(keys), np.concatenate(sets))
 
     keys = map_rows(documents.select(text_column), partition,
                     [T.StructField("key", T.LongType()), T.StructField("set", T.LongType())])
@@ -145,18 +161,20 @@ def families(documents: DataFrame, text_column: str, size: int, percent: int) ->
     return connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
 
-def tiles(members: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+def tiles(members: DataFrame, percent: int, tile_grams: int = TILE_GRAMS) -> DataFrame:
     """``set``, ``family``, ``tile``, ``other``: each member once for each pair of tiles it takes part in.
 
-    ``members`` has ``set``, ``family`` and ``n``.  Places in a family come from counts by size, so no
-    task has to hold a family; members of equal size are spread by their hash.
+    ``members`` has ``set``, ``family`` and ``n``.  A tile has about ``tile_grams`` n-grams, those of its last
+    set included or not.  Places in a family come from sums by size, so no task has to hold a family;
+    members of equal size are spread by their hash.
     """
+    # Each set counts for some more n-grams than it has, which bounds the number of small ones.
+    room = F.col("n") + SET_GRAMS
     sizes = members.groupBy("family", "n").agg(F.count(F.lit(1)).alias("count"))
     before = Window.partitionBy("family").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("family", "n", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    place = F.col("start") + F.pmod(F.xxhash64("set"), F.col("count"))
-    placed = members.join(starts, ["family", "n"]).select("set", "family", "n",
-                                                         F.floor(place / tile_sets).alias("tile")).checkpoint()
+    starts = sizes.select("family", "n", "count", F.coalesce(F.sum(F.col("count") * room).over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.pmod(F.xxhash64("set"), F.col("count")) * room
+    placed = written(members.join(starts, ["family", "n"]).select("set", "family", "n", F.floor(place / tile_grams).alias("tile")))
     ranges = placed.groupBy("family", "tile").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     a, b = ranges.alias("a"), ranges.alias("b")
     pairs = a.join(b, (F.col("a.family") == F.col("b.family")) & (F.col("a.tile") <= F.col("b.tile"))
@@ -169,10 +187,12 @@ def tiles(members: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataF
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """One row of bits for each set, at least twice as many as the largest set has members."""
     bits = 1 << max(6, int(2 * max(map(len, sets)) - 1).bit_length())
-    out = np.zeros((len(sets), bits), bool)
+    out = np.zeros((len(sets), bits // 8), np.uint8)
     for row, grams in zip(out, sets):
-        row[(grams & np.uint64(bits - 1)).astype(np.int64)] = True
-    return np.packbits(out, axis=1).view(np.uint64)
+        marks = np.zeros(bits, bool)
+        marks[(grams & np.uint64(bits - 1)).astype(np.int64)] = True
+        row[:] = np.packbits(marks)
+    return out.view(np.uint64)
 
 
 def link_sets(sets: list[np.ndarray], low: np.ndarray, high: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -230,11 +250,10 @@ def near_duplicates(documents: DataFrame, id_column: str, text_column: str, size
     without words, which is linked with nothing.  ``row`` is a hash of id and text.  Repeated or
     missing ids don't matter, as classes are formed by content.
     """
-    checkpoint_dir(documents.sparkSession)
-    sets = document_sets(documents, id_column, text_column, size).checkpoint()
+    sets = written(document_sets(documents, id_column, text_column, size))
     found = families(documents, text_column, size, percent)
     one = sets.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
-    members = found.join(one, "set").checkpoint()
+    members = written(found.join(one, "set"))
     placed = tiles(members.select("set", "family", "n"), percent).join(members.select("set", "row"), "set")
     links = similar_links(_texts(documents, id_column, text_column), placed, size, percent)
     classes = connected_components(links)

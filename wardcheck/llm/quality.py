@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcheck.workspace import written
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: The signals that have cutoffs, from the most lenient to the strictest; those in the same place are tested together.
@@ -85,10 +87,11 @@ def words_in_repeated_windows(words: Column, size: int = 3) -> Column:
     return bound(bound(bound(words, windows), starts), covered).cast("long")
 
 
-def with_signals(documents: DataFrame, text_column: str) -> DataFrame:
-    """``record`` (the input row as a struct) and its signals; a null text has no words or lines."""
+def with_signals(documents: DataFrame, text_column: str, kept_columns: list[str] | None = None) -> DataFrame:
+    """``record`` (all or the given columns of the input row as a struct) and its signals; a null text has
+    no words or lines."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    record = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("record")
+    record = F.struct(*[F.col(f"`{c}`") for c in kept_columns or documents.columns]).alias("record")
     return documents.select(record, text_signals(text).alias("signals"),
                             words_in_repeated_windows(split_words(text)).alias("n_repeat_words")) \
         .select("record", "signals.*", "n_repeat_words")
@@ -129,23 +132,20 @@ def _stratum(column: str, strata: list[str]) -> Column:
     return F.when(F.col(f"record.`{column}`").isin(strata), F.col(f"record.`{column}`")).otherwise(OTHER)
 
 
-def select_cutoffs(documents: DataFrame, good: DataFrame, id_column: str, text_column: str, stratum_column: str,
-                   strata: list[str], max_false_rejection: float = MAX_FALSE_REJECTION,
-                   error_probability: float = ERROR_PROBABILITY) -> DataFrame:
+def select_cutoffs(signals: DataFrame, good: DataFrame, id_column: str, stratum_column: str, strata: list[str],
+                   max_false_rejection: float = MAX_FALSE_REJECTION, error_probability: float = ERROR_PROBABILITY) -> DataFrame:
     """``stratum`` and one column for each signal: its strictest safe cutoff.
 
-    ``good`` has the ids of the labelled good documents in its only column.  Strata with too few of
+    ``signals`` has the records and signals of all documents, and ``good`` the ids of the labelled good
+    ones in its only column.  Strata with too few of
     them share the cutoffs that are safe for all such strata together or, where these have too few
     as well, for all documents.  There is one row for each of ``strata`` and ``other`` at most, and
     none for those without a safe cutoff.
     """
-    # Signals are costly, so unlabelled documents are left out before any is computed.
-    columns = [F.col(f"`{c}`") for c in dict.fromkeys((id_column, text_column, stratum_column))]
-    labelled = documents.select(*columns).join(good.toDF("_good"), F.col(f"`{id_column}`") == F.col("_good"), "left_semi")
     # The number of steps that reject a document; a step that does is followed by stricter ones only.
     level = F.greatest(*[sum((F.col(name) >= c).cast("int") for c in cutoffs) for name, cutoffs in CUTOFFS.items()])
-    counted = with_signals(labelled, text_column).groupBy(_stratum(stratum_column, strata).alias("stratum"),
-                                                          level.alias("level")).count()
+    rows = signals.select(F.col(f"record.`{id_column}`").alias("_id"), _stratum(stratum_column, strata).alias("stratum"), level.alias("level"))
+    counted = rows.join(good.toDF("_good"), F.col("_id") == F.col("_good"), "left_semi").groupBy("stratum", "level").count()
     levels = {name: Counter() for name in [*strata, OTHER]}
     for r in counted.collect():
         levels[r["stratum"]][r["level"]] += r["count"]
@@ -162,7 +162,7 @@ def select_cutoffs(documents: DataFrame, good: DataFrame, id_column: str, text_c
         n = pooled if name in few else own
         table += [(name, i, sum(k for x, k in n.items() if x >= len(steps) - i), n.total(), *step)
                   for i, step in enumerate(steps)]
-    tested = documents.sparkSession.createDataFrame(table, "stratum string, step int, rejected long, n long, " + ", ".join(
+    tested = signals.sparkSession.createDataFrame(table, "stratum string, step int, rejected long, n long, " + ", ".join(
         f"{name}_cutoff double" for name in CUTOFFS))
     in_order = Window.partitionBy("stratum").orderBy("step")
     safe = binomial_bound(F.col("rejected"), F.col("n"), max_false_rejection) <= delta
@@ -171,16 +171,21 @@ def select_cutoffs(documents: DataFrame, good: DataFrame, id_column: str, text_c
 
 
 def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratum_column: str, strata: list[str],
-                  good: DataFrame, min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
+                  good: DataFrame, min_words: int = 50, max_repeated_percent: int = 50,
+                  kept_columns: list[str] | None = None) -> DataFrame:
     """``record``, the signals, ``base_failed`` and ``kept`` for each input row.
 
     A document fails the base rules with fewer than ``min_words`` words or with more than
     ``max_repeated_percent`` of them in repeated windows.  Others are rejected where a signal
     reaches its stratum's cutoff; where all labels are too few for a guarantee there is none, and they
     are kept.  Values outside ``strata``, null included, form one stratum.  Null ids have no labels.
+
+    The signals are computed once and written with the records; labels are joined to the written rows, of
+    which only ids, strata and signals are read.  With ``kept_columns``, which must name id and stratum,
+    records have no other columns.
     """
-    signals = with_signals(documents, text_column)
-    cutoffs = select_cutoffs(documents, good, id_column, text_column, stratum_column, strata)
+    signals = written(with_signals(documents, text_column, kept_columns), "signals")
+    cutoffs = select_cutoffs(signals, good, id_column, stratum_column, strata)
     judged = signals.withColumn("_stratum", _stratum(stratum_column, strata)) \
         .join(F.broadcast(cutoffs), F.col("_stratum") == F.col("stratum"), "left")
     base_failed = (F.col("n_words") < min_words) | (
@@ -188,7 +193,5 @@ def judge_quality(documents: DataFrame, id_column: str, text_column: str, stratu
     junk = F.lit(False)
     for s in CUTOFFS:
         junk = junk | F.coalesce(F.col(s) >= F.col(f"{s}_cutoff"), F.lit(False))
-    # least() of both is "and", but a filter on it isn't split and moved below the join, where the
-    # signals would be computed twice.
-    return judged.withColumn("base_failed", base_failed).withColumn("kept", F.least(~F.col("base_failed"), ~junk)) \
+    return judged.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~junk) \
         .drop("_stratum", "stratum", *[f"{s}_cutoff" for s in CUTOFFS])
