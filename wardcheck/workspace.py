@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.wardcheck.workspace"
 
@@ -44,6 +44,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/wardcheck-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str = "table") -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors.  But it computes ``df`` only
+    once, and its size is known afterwards: a checkpoint keeps the estimate of its plan, and in a loop of
+    joins such estimates multiply until planning takes longer than the work.
+    """
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_folder(spark: SparkSession, label: str) -> str:
     """A folder that all runs of a job share, for logs.  It outlives the session only where
     ``spark.wardcheck.workspace`` or ``spark.checkpoint.dir`` is set."""
