@@ -11,7 +11,7 @@ from wardcheck.operators.markup import chart_segments, extract_cells
 from wardcheck.operators.sketches import approx_distinct
 from wardcheck.plans import jobs, loading, marts
 from wardcheck.plans import warehouse as W
-from wardcheck.sources import read_csv, write_csv
+from wardcheck.sources import ParquetTable, read_csv, write_csv
 from wardcheck.workspace import new_workspace
 
 SCHEMA = "k string, x double"
@@ -68,15 +68,29 @@ def test_numeric_partition_values_stay_text(spark):
     assert [r[partition] for r in marts.read_published(spark, root, W.COST_MART).collect()] == ["007"]
 
 
-@pytest.mark.parametrize("stop_after", range(3))
-def test_staging_resumes_after_a_stop(spark, stop_after):
+@pytest.mark.parametrize("stop_after", range(4))
+def test_staging_resumes_after_a_stop_and_keeps_earlier_rows(spark, monkeypatch, stop_after):
     folder = data_dir("odd")
     feeds = {n: W.load(spark, folder, n) for n in W.STAGING_TABLES}
     root = new_workspace(spark, "staging")
-    for name in [n for n in W.STAGING_TABLES if n != W.SRC_VISITS][:stop_after]:
-        loading.staging_tables(root)[name].append(feeds[name])
-    counted = {r.table_name: r.rows_total for r in loading.stage_source_tables(spark, feeds, root).collect()}
-    assert counted == {n: df.count() for n, df in feeds.items()}
+    loading.staging_tables(spark, root)[W.SRC_FACILITIES].append(feeds[W.SRC_FACILITIES])
+    append, written = ParquetTable.append, []
+
+    def stopping(table, df):
+        if len(written) == stop_after:
+            raise RuntimeError("stopped")
+        written.append(table)
+        append(table, df)
+
+    # After the three feeds comes the log, so the last stop is just before the end.
+    monkeypatch.setattr(ParquetTable, "append", stopping)
+    with pytest.raises(RuntimeError):
+        loading.stage_source_tables(spark, feeds, root)
+    monkeypatch.undo()
+    rows = {n: df.count() for n, df in feeds.items()}
+    for loaded in (rows, dict.fromkeys(rows, 0)):
+        counted = {r.table_name: (r.rows_loaded, r.rows_total) for r in loading.stage_source_tables(spark, feeds, root).collect()}
+        assert counted == {n: (loaded[n], k * (1 + (n == W.SRC_FACILITIES))) for n, k in rows.items()}
 
 
 def test_a_changed_published_value_is_found(spark):

@@ -141,6 +141,21 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
     return resolved, unresolved
 
 
+def survivors(dimension: DataFrame, natural_key: str, id_column: str = "id") -> DataFrame:
+    """``removed, kept``: for each row whose natural key another row holds with a smaller id, both ids.
+
+    Null keys are never repeated."""
+    smallest = dimension.groupBy(F.col(natural_key).alias("_key")).agg(F.min(id_column).alias("kept"))
+    return dimension.join(smallest, F.col(natural_key) == F.col("_key")).where(F.col(id_column) > F.col("kept")) \
+        .select(F.col(id_column).alias("removed"), "kept")
+
+
+def redirect(facts: DataFrame, column: str, moved: DataFrame) -> DataFrame:
+    """``facts`` with the ids of removed rows in ``column`` replaced by those that were kept."""
+    joined = facts.join(moved, facts[column] == moved["removed"], "left")
+    return joined.select(*[F.coalesce("kept", c).alias(c) if c == column else c for c in facts.columns])
+
+
 def cascade_delete(parent: DataFrame, children: list[tuple[DataFrame, str]],
                    deleted_keys: DataFrame, parent_key: str = "id") -> tuple[DataFrame, list[DataFrame]]:
     """Remove parent rows whose key is in ``deleted_keys`` and every child row that

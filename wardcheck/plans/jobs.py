@@ -11,7 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +30,9 @@ from wardcheck.plans import loading as L
 from wardcheck.plans import marts as M
 from wardcheck.plans import reports as R
 from wardcheck.plans import warehouse as W
-from wardcheck.sources import read_csv, read_table, write_csv
+from wardcheck.sources import Releases, read_csv, read_table, write_csv
 from wardcheck.streaming import visits as S
-from wardcheck.workspace import lasting_folder, new_workspace
+from wardcheck.workspace import lasting_folder, new_workspace, written
 
 # Cutoff day of the normalised loads and of the layer checks that compare with them.
 LOAD_DATE_SCOPE = "2026-12-31"
@@ -315,6 +315,18 @@ def load_normalized(spark: SparkSession, folder: str, date_scope: str = LOAD_DAT
     return L.visits_in_natural_keys(v, f, p)
 
 
+def deduplicate_warehouse(spark: SparkSession, folder: str, date_scope: str = LOAD_DATE_SCOPE) -> DataFrame:
+    """The visits after a load and a repair of facilities, patients and visits that it holds more than once."""
+    tables = L.NormalisedTables.at(new_workspace(spark, "load"), _base_files(folder))
+    L.load_normalized(spark, _feeds(spark, folder), tables, date_scope)
+    root = new_workspace(spark, "repaired")
+    f, p, _ = L.repair_repeated_keys(spark, tables, root).read(spark)
+    visits = spark.read.parquet(f"{root}/{W.VISITS}")
+    return visits.join(f.select(F.col("id").alias("facility_id"), F.col("external_id").alias("facility_external_id")), "facility_id") \
+        .join(p.select(F.col("id").alias("patient_id"), F.col("external_id").alias("patient_external_id")), "patient_id") \
+        .select("facility_external_id", "patient_external_id", "visit_timestamp", "treatment_cost", "duration_minutes", "merged_rows")
+
+
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense new surrogate ids for staged patient rows with unseen natural keys."""
     return L.assign_patient_keys(_t(spark, folder, W.SRC_PATIENTS), _t(spark, folder, W.PATIENTS))
@@ -394,7 +406,17 @@ def min_time_as_shipped(spark: SparkSession, folder: str) -> DataFrame:
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three correct marts as partitioned datasets; rows per partition."""
     f, p, v = _layers(spark, folder)
-    return M.publish(M.correct_marts(v, f, p), new_workspace(spark, "marts"))
+    return M.publish(M.correct_marts(v, f, p, written(M.facility_days(v))), new_workspace(spark, "marts"))
+
+
+def load_and_publish_checked(spark: SparkSession, folder: str, releases: Releases, date_scope: str = LOAD_DATE_SCOPE) -> DataFrame:
+    """Load the feeds, rebuild the three marts and publish those that pass their stored rules;
+    readers keep the earlier version of the others."""
+    tables = L.NormalisedTables.at(new_workspace(spark, "checked-load"), _base_files(folder))
+    L.load_normalized(spark, _feeds(spark, folder), tables, date_scope)
+    f, p, v = tables.read(spark)
+    rules = load_rules(_t_rules(spark, folder), list(W.MARTS), CONTRACT_TAGS)
+    return M.publish_checked(M.correct_marts(v, f, p, written(M.facility_days(v))), rules, releases)
 
 
 def publish_marts_as_shipped(spark: SparkSession, folder: str) -> DataFrame:
@@ -749,21 +771,48 @@ def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
                            "visits", "patients")
 
 
-def patient_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged patient ids that likely denote one person: connected components of shared
-    (name, birth date) after trimming and ignoring case, or shared exact address."""
-    src = _t(spark, folder, W.SRC_PATIENTS)
+def _person_keys() -> Column:
+    """What two rows of one person share: names and birth date after trimming and ignoring case, or
+    the exact address; null where a part is missing."""
     first, last = F.lower(strip_ws("first_name")), F.lower(strip_ws("last_name"))
     name_key = F.when(first.isNotNull() & last.isNotNull() & F.col("date_of_birth").isNotNull(),
                       F.to_json(F.array(F.lit("name"), first, last, F.col("date_of_birth").cast("string"))))
     addr_key = F.when(F.col("address").isNotNull(), F.to_json(F.array(F.lit("address"), F.col("address"))))
-    links = src.select("patient_id", F.explode(F.array(name_key, addr_key)).alias("key"))
+    return F.array(name_key, addr_key)
+
+
+def patient_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged patient ids that likely denote one person: connected components of shared
+    (name, birth date) after trimming and ignoring case, or shared exact address."""
+    src = _t(spark, folder, W.SRC_PATIENTS)
+    links = src.select("patient_id", F.explode(_person_keys()).alias("key"))
     comps = connected_components(star_edges(links, "patient_id", "key"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def match_partner_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Which patients of a partner practice are one person, and which are known already.
+
+    ``patient_id`` is the partner's numbering; ``known_id`` is the smallest ``patients.id`` of the person."""
+    def links(table: DataFrame, id_column: str, source: int) -> DataFrame:
+        # Partner records come first in the order of nodes.
+        node = F.struct(F.lit(source).alias("source"), F.col(id_column).alias("id"))
+        return table.select(node.alias("node"), F.explode(_person_keys()).alias("key"))
+
+    partner = _t(spark, folder, W.PARTNER_PATIENTS)
+    found = connected_components(star_edges(
+        links(partner, "patient_id", 0).unionByName(links(_t(spark, folder, W.PATIENTS), "id", 1)), "node", "key"))
+    of, known = F.when(F.col("node.source") == 0, F.col("node.id")), F.when(F.col("node.source") == 1, F.col("node.id"))
+    persons = written(found.groupBy("component").agg(F.min(of).alias("person_id"), F.count(of).alias("partner_ids"),
+                                                     F.min(known).alias("known_id")))
+    members = found.where("node.source = 0").select(F.col("node.id").alias("patient_id"), "component").join(persons, "component")
+    return partner.select("patient_id").distinct().join(members, "patient_id", "left").select(
+        "patient_id", F.coalesce("person_id", "patient_id").alias("person_id"),
+        F.coalesce("partner_ids", F.lit(1)).cast("bigint").alias("partner_ids"), "known_id")
+
+
 def latest_patient_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged patient id: distinct versions sent, whether the target holds it and
     whether the target row matches none of the versions."""

@@ -12,13 +12,14 @@ inserts nothing, and an interrupted run is finished by running it again from the
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcheck.operators.merge import (cascade_delete, merge_insert_only, new_key_rows,
-                                       resolve_keys)
+from wardcheck.operators.merge import (cascade_delete, merge_insert_only, new_key_rows, redirect,
+                                       resolve_keys, split_valid, survivors)
 from wardcheck.operators.keys import assign_dense_ids, max_id
 from wardcheck.operators.transforms import filter_date_scope
 from wardcheck.plans import marts as M
@@ -28,6 +29,7 @@ from wardcheck.plans.warehouse import (FACILITIES, FACILITIES_SCHEMA, FACILITY_C
                                        SRC_FACILITIES, SRC_PATIENTS, SRC_VISITS, STAGING_TABLES,
                                        VISIT_FEED, VISITS, VISITS_SCHEMA)
 from wardcheck.sources import ParquetTable, write_csv
+from wardcheck.workspace import written
 
 VISIT_KEY = ["facility_id", "patient_id", "visit_timestamp"]
 
@@ -60,28 +62,40 @@ class NormalisedTables:
         return (self.facilities.read(spark), self.patients.read(spark), self.visits.read(spark))
 
 
-def staging_tables(root: str) -> dict[str, ParquetTable]:
-    return {name: ParquetTable(f"{root.rstrip('/')}/{name}", SCHEMAS[name]) for name in STAGING_TABLES}
+def _staging_log(spark: SparkSession, root: str) -> ParquetTable:
+    return ParquetTable(f"{root.rstrip('/')}/_finished_runs", spark.createDataFrame([], "run string").schema)
+
+
+def staging_tables(spark: SparkSession, root: str) -> dict[str, ParquetTable]:
+    """The staging tables with the rows of all finished staging runs.
+
+    Each run writes to folders of its own, which belong to the tables once the run is in the log."""
+    root = root.rstrip("/")
+    runs = sorted(r["run"] for r in _staging_log(spark, root).read(spark).collect())
+    return {name: ParquetTable(f"{root}/{name}", SCHEMAS[name], tuple(f"{root}/_runs/{run}/{name}" for run in runs))
+            for name in STAGING_TABLES}
 
 
 def stage_source_tables(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Create the three staging tables if absent and load every feed row unchanged,
-    but only while the staging visits table is empty; safe to repeat after a stop.
+    """Create the three staging tables if absent and append every feed row unchanged,
+    but only while the staging visits table is empty.
 
+    Rows staged earlier stay.  All three feeds become visible at once, at the end of the run, so
+    a run that stopped leaves nothing behind for readers and is simply repeated.
     Returns ``table_name, rows_loaded, rows_total`` per staging table.
     """
-    tables = staging_tables(root)
-    for table in tables.values():
+    for table in staging_tables(spark, root).values():
         table.create_if_absent(spark)
-    load = tables[SRC_VISITS].is_empty(spark)
+    load = staging_tables(spark, root)[SRC_VISITS].is_empty(spark)
+    run = uuid.uuid4().hex
+    added = {name: ParquetTable(f"{root.rstrip('/')}/_runs/{run}/{name}", SCHEMAS[name]) for name in STAGING_TABLES}
     if load:
-        # Visits come last.  While there are none, rows of the other tables were left by a
-        # run that stopped, and are replaced.
-        for name in sorted(STAGING_TABLES, key=lambda n: n == SRC_VISITS):
-            tables[name].replace(feeds[name])
-    out = None
+        for name, table in added.items():
+            table.append(feeds[name])
+        _staging_log(spark, root).append(spark.createDataFrame([(run,)], "run string"))
+    tables, out = staging_tables(spark, root), None
     for name in STAGING_TABLES:
-        loaded = feeds[name].select(F.count(F.lit(1))).scalar() if load else F.lit(0)
+        loaded = added[name].read(spark).select(F.count(F.lit(1))).scalar() if load else F.lit(0)
         row = (tables[name].read(spark).agg(F.count(F.lit(1)).cast("bigint").alias("rows_total"))
                .select(F.lit(name).alias("table_name"), loaded.cast("bigint").alias("rows_loaded"),
                        "rows_total"))
@@ -145,11 +159,14 @@ def merge_visits(spark: SparkSession, staged_visits: DataFrame, tables: Normalis
     the inserted rows (``visits`` schema).
     """
     facilities, patients, target = tables.read(spark)
-    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope,
-                                                target.select(*VISIT_KEY))
+    # Known visits can only have times that the batch has; the bounds reach the scan of the target.
+    first, last = filter_date_scope(staged_visits, "visit_timestamp", date_scope).agg(
+        F.min("visit_timestamp"), F.max("visit_timestamp")).first()
+    known = target.select(*VISIT_KEY).where(F.col("visit_timestamp").between(F.lit(first), F.lit(last)))
+    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope, known)
+    valid, rejected = split_valid(candidates, RESOLVED_VISIT_CONSTRAINTS)
     order = ["visit_timestamp", "facility_id", "patient_id", "treatment_cost", "duration_minutes"]
-    inserted, rejected = merge_insert_only(
-        candidates, target, [(k, k) for k in VISIT_KEY], RESOLVED_VISIT_CONSTRAINTS, order)
+    inserted = assign_dense_ids(valid, order, max_id(target))
     _quarantine(rejected, f"{tables.quarantine}/{VISITS}")
     _quarantine(unresolved, f"{tables.quarantine}/unresolved_{VISITS}")
     rows = inserted.select(*VISITS_SCHEMA.names)
@@ -207,6 +224,33 @@ def delete_patients(spark: SparkSession, patients: DataFrame, visits: DataFrame,
     return spark.read.parquet(f"{root}/{PATIENTS}"), spark.read.parquet(f"{root}/{VISITS}")
 
 
+def repair_repeated_keys(spark: SparkSession, tables: NormalisedTables, root: str) -> NormalisedTables:
+    """Write the tables to ``root`` with one row for each natural key and return them.
+
+    Of facilities with the same ``external_id`` the one with the smallest id stays, likewise of patients.
+    Visits of removed rows move to the row that stays.  Of visits then equal in facility, patient and time
+    the one with the smallest id stays; the files of the visits also hold ``merged_rows``, how many became
+    one.  Visits of an unknown facility or patient stay as they are.
+    """
+    facilities, patients, visits = tables.read(spark)
+    moved = []
+    for name, table in ((FACILITIES, facilities), (PATIENTS, patients)):
+        gone = written(survivors(table, "external_id"), f"removed-{name}")
+        table.join(gone, table["id"] == gone["removed"], "left_anti").write.parquet(f"{root}/{name}")
+        moved.append(gone)
+    repaired = NormalisedTables.at(root)
+    known_facilities, known_patients, _ = repaired.read(spark)
+    current = redirect(redirect(visits, "facility_id", moved[0]), "patient_id", moved[1])
+    known = current.join(known_facilities.select(F.col("id").alias("facility_id"), F.lit(True).alias("_f")), "facility_id", "left") \
+        .join(known_patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("_p")), "patient_id", "left")
+    # A visit of an unknown facility or patient forms a group of its own.
+    alone = F.when(F.col("_f").isNull() | F.col("_p").isNull(), F.col("id"))
+    row = F.struct("id", "treatment_cost", "duration_minutes")
+    merged = known.groupBy(*VISIT_KEY, alone.alias("_alone")).agg(F.min(row).alias("v"), F.count(F.lit(1)).alias("merged_rows"))
+    merged.select("v.id", *VISIT_KEY, "v.treatment_cost", "v.duration_minutes", "merged_rows").write.parquet(f"{root}/{VISITS}")
+    return repaired
+
+
 def run_daily_load(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
                    tables: NormalisedTables, date_scope: str | _dt.date) -> DataFrame:
     """The whole batch run: stage if empty, load, publish the marts, write the report.
@@ -216,7 +260,7 @@ def run_daily_load(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
     """
     staging_root = f"{root}/staging"
     stage_source_tables(spark, feeds, staging_root).collect()
-    staged = {name: t.read(spark) for name, t in staging_tables(staging_root).items()}
+    staged = {name: t.read(spark) for name, t in staging_tables(spark, staging_root).items()}
     load_normalized(spark, staged, tables, date_scope)
     facilities, patients, visits = tables.read(spark)
     marts_root = f"{root}/marts"

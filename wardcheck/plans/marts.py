@@ -8,9 +8,9 @@ Marts are built from the normalised layer:
 
 The *as-shipped* variants reproduce the defects planted in the original pipeline
 (filters that drop rows, masked names, negated totals, duplicated rows) so that the
-checks can be shown to catch them.  Facilities are a small, fixed dimension and are
-broadcast after a size check; patients grow with the data and are joined by a shuffle
-join unless they are proven small.  Every aggregation combines partially inside each
+checks can be shown to catch them.  Joins leave it to adaptive execution to broadcast a
+side by its size.  Both time marts follow from one aggregate by facility and day, so
+publishing them reads the visits once for both.  Every aggregation combines partially inside each
 task before its shuffle, so a facility holding a large share of the visits is
 pre-aggregated where it is read.
 """
@@ -27,10 +27,11 @@ from pyspark.sql import types as T
 
 from wardcheck.functions import (full_name_clean, full_name_concat, mean_half_even, mean_half_up,
                                  month_key, ntz, to_day, underscore_key)
+from wardcheck.operators.contract import Rule, evaluate_rules
 from wardcheck.operators.transforms import (filter_after_timestamp, filter_in_list,
                                             filter_trailing_days)
 from wardcheck.plans.warehouse import AVG_MART, COST_MART, MIN_MART
-from wardcheck.sources import write_partitioned
+from wardcheck.sources import Releases, write_partitioned
 
 # Defect filters of the as-shipped average mart: a lower time bound, and three of the
 # four facility types (Urgent Care is left out).
@@ -160,11 +161,22 @@ def with_partition(mart: DataFrame, name: str) -> DataFrame:
     return mart.withColumn(spec.partition_column, spec.derive(F.col(spec.source_column)))
 
 
-def correct_marts(visits: DataFrame, facilities: DataFrame, patients: DataFrame
+def facility_days(visits: DataFrame) -> DataFrame:
+    """Per facility and day: the sum, number and minimum of the known visit durations."""
+    return visits.groupBy("facility_id", to_day("visit_timestamp").alias("visit_date")).agg(
+        F.sum(F.col("duration_minutes").cast("bigint")).alias("total"), F.count("duration_minutes").alias("n"),
+        F.min("duration_minutes").alias("least"))
+
+
+def correct_marts(visits: DataFrame, facilities: DataFrame, patients: DataFrame, days: DataFrame | None = None
                   ) -> dict[str, DataFrame]:
-    return {AVG_MART: avg_time_by_type_date(visits, facilities),
-            COST_MART: sum_cost_by_type_patient(visits, facilities, patients),
-            MIN_MART: min_time_by_name_date(visits, facilities)}
+    """The three marts; ``days`` is the result of ``facility_days`` where it is stored already."""
+    known = visits_with_facility(facility_days(visits) if days is None else days, facilities)
+    avg = known.where(F.col("facility_type").isNotNull()).groupBy("facility_type", "visit_date") \
+        .agg(mean_half_up(F.sum("total"), F.sum("n")).alias("avg_time_spent"))
+    least = known.where(F.col("facility_name").isNotNull()).groupBy("facility_name", "visit_date") \
+        .agg(F.min("least").alias("min_time_spent"))
+    return {AVG_MART: avg, COST_MART: sum_cost_by_type_patient(visits, facilities, patients), MIN_MART: least}
 
 
 def shipped_marts(visits: DataFrame, facilities: DataFrame, patients: DataFrame
@@ -197,13 +209,46 @@ def publish(marts: dict[str, DataFrame], root: str) -> DataFrame:
 
 def read_published(spark, root: str, name: str) -> DataFrame:
     """A published mart read back, columns in mart order with the partition column last."""
-    path, partition = f"{root.rstrip('/')}/{name}", MART_SPECS[name].partition_column
+    return read_mart(spark, f"{root.rstrip('/')}/{name}", name)
+
+
+def read_mart(spark, path: str, name: str) -> DataFrame:
+    """The mart that lies in the folder ``path``."""
+    partition = MART_SPECS[name].partition_column
     # Partition values are text, also where they look like numbers.
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == partition else f
                            for f in spark.read.parquet(path).schema])
     return spark.read.schema(schema).parquet(path)
 
 
+def publish_checked(marts: dict[str, DataFrame], rules: list[Rule], releases: Releases) -> DataFrame:
+    """Publish those marts that break none of their rules, all at once.
+
+    Each mart is written to a folder that no reader knows, and its rules are evaluated on what was written;
+    the number of rows is compared with the mart as computed.  A mart with a failed rule is held back:
+    readers keep its earlier version.  Skipped rules hold nothing back.
+
+    Returns ``dataset, failed_rules, published, published_rows`` (of the version that readers see; 0 where
+    there is none).
+    """
+    spark = next(iter(marts.values())).sparkSession
+    failed, passed = {}, {}
+    for name, mart in marts.items():
+        spec, folder = MART_SPECS[name], releases.new_folder(name)
+        data = with_partition(mart, name).persist(StorageLevel.MEMORY_AND_DISK)
+        write_partitioned(data, folder, spec.partition_column, list(spec.keys))
+        own = [r for r in rules if r.dataset == name]
+        failed[name] = evaluate_rules(read_mart(spark, folder, name), own, data).where("status = 'failed'").count()
+        data.unpersist()
+        if not failed[name]:
+            passed[name] = folder
+    releases.release(spark, passed)
+    current = releases.current(spark)
+    return spark.createDataFrame(
+        [(name, failed[name], name in passed, read_mart(spark, current[name], name).count() if name in current else 0)
+         for name in marts], "dataset string, failed_rules bigint, published boolean, published_rows bigint")
+
+
 def report_week_visits(visits: DataFrame, facilities: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
     """The visits behind the report: those of the ``days`` days ending with the latest visit to a
     facility with a type.  The bound is on the raw timestamp, so the scan skips older data."""

@@ -16,6 +16,7 @@ from wardcheck.sources import conform, read_table
 SRC_FACILITIES = "src_generated_facilities"
 SRC_PATIENTS = "src_generated_patients"
 SRC_VISITS = "src_generated_visits"
+PARTNER_PATIENTS = "src_partner_patients"
 FACILITIES = "facilities"
 PATIENTS = "patients"
 VISITS = "visits"
@@ -55,6 +56,7 @@ VISITS_SCHEMA = _schema(("id", _L), ("facility_id", _L), ("patient_id", _L),
                         ("duration_minutes", _I))
 
 SCHEMAS = {SRC_FACILITIES: FACILITY_FEED, SRC_PATIENTS: PATIENT_FEED, SRC_VISITS: VISIT_FEED,
+           PARTNER_PATIENTS: PATIENT_FEED,
            FACILITIES: FACILITIES_SCHEMA, PATIENTS: PATIENTS_SCHEMA, VISITS: VISITS_SCHEMA}
 
 # Insert constraints of the normalised tables, checked on staged rows: every column
