@@ -31,7 +31,7 @@ from wardcheck.operators.contract import Rule, evaluate_rules
 from wardcheck.operators.transforms import (filter_after_timestamp, filter_in_list,
                                             filter_trailing_days)
 from wardcheck.plans.warehouse import AVG_MART, COST_MART, MIN_MART
-from wardcheck.sources import Releases, write_partitioned
+from wardcheck.sources import ParquetTable, Releases, write_partitioned
 
 # Defect filters of the as-shipped average mart: a lower time bound, and three of the
 # four facility types (Urgent Care is left out).
@@ -195,21 +195,43 @@ def publish(marts: dict[str, DataFrame], root: str) -> DataFrame:
     once; the per-partition counts are one row per partition value.
     """
     spark = next(iter(marts.values())).sparkSession
-    summaries = []
+    root, summaries = root.rstrip("/"), []
     for name, mart in marts.items():
         spec = MART_SPECS[name]
         data = with_partition(mart, name).persist(StorageLevel.MEMORY_AND_DISK)
-        write_partitioned(data, f"{root.rstrip('/')}/{name}", spec.partition_column, list(spec.keys))
+        write_partitioned(data, f"{root}/{name}", spec.partition_column, list(spec.keys))
         counts = (data.groupBy(F.col(spec.partition_column).alias("partition_value"))
                   .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).collect())
         data.unpersist()
         summaries += [(name, r.partition_value, r.rows) for r in counts]
+        _set_live(spark, root, name, hidden_partitions(spark, root, name) & {r.partition_value for r in counts}, True)
     return spark.createDataFrame(summaries, "mart string, partition_value string, rows bigint")
 
 
+def _partition_log(spark, root: str, name: str) -> ParquetTable:
+    schema = spark.createDataFrame([], "change long, partition_value string, live boolean").schema
+    return ParquetTable(f"{root.rstrip('/')}/_partitions/{name}", schema)
+
+
+def hidden_partitions(spark, root: str, name: str) -> set[str]:
+    """Stored partitions that no longer belong to a published mart."""
+    latest = _partition_log(spark, root, name).read(spark).groupBy("partition_value").agg(F.max_by("live", "change").alias("live"))
+    return {r["partition_value"] for r in latest.where("not live").collect()}
+
+
+def _set_live(spark, root: str, name: str, partitions: set[str], live: bool) -> None:
+    if partitions:
+        log = _partition_log(spark, root, name)
+        change = (log.read(spark).agg(F.max("change")).first()[0] or 0) + 1
+        log.append(spark.createDataFrame([(change, p, live) for p in sorted(partitions)], log.schema).coalesce(1))
+
+
 def read_published(spark, root: str, name: str) -> DataFrame:
-    """A published mart read back, columns in mart order with the partition column last."""
-    return read_mart(spark, f"{root.rstrip('/')}/{name}", name)
+    """A published mart read back without its hidden partitions, columns in mart order with the
+    partition column last."""
+    mart, hidden = read_mart(spark, f"{root.rstrip('/')}/{name}", name), hidden_partitions(spark, root, name)
+    partition = F.col(MART_SPECS[name].partition_column)
+    return mart.where(partition.isNull() | ~partition.isin(sorted(hidden))) if hidden else mart
 
 
 def read_mart(spark, path: str, name: str) -> DataFrame:
@@ -293,10 +315,16 @@ def refresh_months(visits: DataFrame, facilities: DataFrame, root: str, first_mo
     and replace only those stored partitions under ``root``.
 
     The month range becomes a time bound on the visits, which reaches the Parquet scan,
-    so only the refreshed months are read and aggregated.
+    so only the refreshed months are read and aggregated.  A month that lost all its visits is hidden
+    from readers; its files stay.
     """
+    spark = visits.sparkSession
     start = _dt.date.fromisoformat(f"{first_month}-01")
     y, m = (int(x) for x in last_month.split("-"))
     end = _dt.date(y + (m == 12), m % 12 + 1, 1)
     scoped = visits.where((F.col("visit_timestamp") >= ntz(start)) & (F.col("visit_timestamp") < ntz(end)))
-    return publish({AVG_MART: avg_time_by_type_date(scoped, facilities)}, root)
+    fresh = publish({AVG_MART: avg_time_by_type_date(scoped, facilities)}, root)
+    stored = read_published(spark, root, AVG_MART).where(F.col("partition_date").between(first_month, last_month))
+    months = {r[0] for r in stored.select("partition_date").distinct().collect()}
+    _set_live(spark, root, AVG_MART, months - {r.partition_value for r in fresh.collect()}, False)
+    return fresh
