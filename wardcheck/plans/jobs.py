@@ -31,6 +31,7 @@ from wardcheck.plans import marts as M
 from wardcheck.plans import reports as R
 from wardcheck.plans import warehouse as W
 from wardcheck.sources import Releases, read_csv, read_table, write_csv
+from wardcheck.streaming import quality as Q
 from wardcheck.streaming import visits as S
 from wardcheck.workspace import lasting_folder, new_workspace, written
 
@@ -419,6 +420,16 @@ def load_and_publish_checked(spark: SparkSession, folder: str, releases: Release
     return M.publish_checked(M.correct_marts(v, f, p, written(M.facility_days(v))), rules, releases)
 
 
+def load_and_restate(spark: SparkSession, folder: str, marts_root: str, date_scope: str = LOAD_DATE_SCOPE) -> DataFrame:
+    """Load the feeds, bring the marts published under ``marts_root`` up to date and list every figure that
+    readers have seen and that is different now."""
+    tables = L.NormalisedTables.at(new_workspace(spark, "restating-load"), _base_files(folder))
+    L.load_normalized(spark, _feeds(spark, folder), tables, date_scope)
+    f, p, v = tables.read(spark)
+    changes = M.update_published(M.correct_marts(v, f, p, written(M.facility_days(v))), marts_root)
+    return changes.where("was_published and is_published").drop("was_published", "is_published")
+
+
 def publish_marts_as_shipped(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three as-shipped marts as partitioned datasets; rows per partition."""
     f, p, v = _layers(spark, folder)
@@ -685,6 +696,11 @@ def report_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     return R.snapshot_history(read_table(spark, folder, "report_snapshots"))
 
 
+def report_figure_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures that a rendered report shows differently from the report before it."""
+    return R.figure_changes(read_table(spark, folder, "report_snapshots"))
+
+
 # --- roster -----------------------------------------------------------------------
 
 ROSTER_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -855,3 +871,10 @@ def stream_daily_type_averages(spark: SparkSession, folder: str) -> DataFrame:
                                  mart, f"{root}/_progress")
     query.awaitTermination()
     return spark.read.parquet(mart).select("facility_type", "visit_date", "avg_time_spent")
+
+
+def monitor_visit_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations for each month and check after all staged visits have streamed in."""
+    root = new_workspace(spark, "visit-quality")
+    Q.start_quality_monitor(spark, W.table_file(folder, W.SRC_VISITS), root, VISIT_BOUNDS).awaitTermination()
+    return Q.read_quality(spark, root)

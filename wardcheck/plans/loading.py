@@ -219,8 +219,8 @@ def delete_patients(spark: SparkSession, patients: DataFrame, visits: DataFrame,
     Returns ``(patients, visits)`` read back from ``root``.
     """
     kept_patients, (kept_visits,) = cascade_delete(patients, [(visits, "patient_id")], deleted_ids)
-    kept_patients.write.mode("overwrite").parquet(f"{root}/{PATIENTS}")
-    kept_visits.write.mode("overwrite").parquet(f"{root}/{VISITS}")
+    kept_patients.write.parquet(f"{root}/{PATIENTS}")
+    kept_visits.write.parquet(f"{root}/{VISITS}")
     return spark.read.parquet(f"{root}/{PATIENTS}"), spark.read.parquet(f"{root}/{VISITS}")
 
 

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,7 @@ from wardcheck.operators.transforms import (filter_after_timestamp, filter_in_li
                                             filter_trailing_days)
 from wardcheck.plans.warehouse import AVG_MART, COST_MART, MIN_MART
 from wardcheck.sources import ParquetTable, Releases, write_partitioned
+from wardcheck.workspace import written
 
 # Defect filters of the as-shipped average mart: a lower time bound, and three of the
 # four facility types (Urgent Care is left out).
@@ -204,7 +206,7 @@ def publish(marts: dict[str, DataFrame], root: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).collect())
         data.unpersist()
         summaries += [(name, r.partition_value, r.rows) for r in counts]
-        _set_live(spark, root, name, hidden_partitions(spark, root, name) & {r.partition_value for r in counts}, True)
+        _set_live(spark, root, name, hidden_partitions(spark, root, name) & {r.partition_value or "" for r in counts}, True)
     return spark.createDataFrame(summaries, "mart string, partition_value string, rows bigint")
 
 
@@ -230,8 +232,46 @@ def read_published(spark, root: str, name: str) -> DataFrame:
     """A published mart read back without its hidden partitions, columns in mart order with the
     partition column last."""
     mart, hidden = read_mart(spark, f"{root.rstrip('/')}/{name}", name), hidden_partitions(spark, root, name)
-    partition = F.col(MART_SPECS[name].partition_column)
-    return mart.where(partition.isNull() | ~partition.isin(sorted(hidden))) if hidden else mart
+    return mart.where(~_partition_value(name).isin(sorted(hidden))) if hidden else mart
+
+
+def _partition_value(name: str) -> Column:
+    """The mart's partition column; a null value and an empty one lie in the same folder."""
+    return F.coalesce(F.col(MART_SPECS[name].partition_column), F.lit(""))
+
+
+def update_published(marts: dict[str, DataFrame], root: str) -> DataFrame:
+    """Make the marts published under ``root`` equal to ``marts``.
+
+    Only partitions in which a row is new, gone or has another figure are written, all others stay as
+    they are stored; a partition left without rows is hidden from readers.  Returns those rows as
+    ``dataset, facility, visit_date, full_name, old_figure, new_figure, was_published, is_published``.
+    """
+    spark, changes = next(iter(marts.values())).sparkSession, []
+    for name, mart in marts.items():
+        spec = MART_SPECS[name]
+        (figure,) = (c for c in mart.columns if c not in spec.keys)
+        new = written(with_partition(mart, name), "mart")
+        # Keys are compared as structs, in which nulls are equal.
+        key = F.struct(*spec.keys).alias("key")
+        before, after = (df.select(key, F.col(figure).cast("decimal(23,2)").alias(f"{age}_figure"), F.lit(True).alias(flag))
+                         for df, age, flag in ((read_published(spark, root, name), "old", "was_published"),
+                                               (new, "new", "is_published")))
+        same = F.col("was_published") & F.col("is_published") & F.col("old_figure").eqNullSafe(F.col("new_figure"))
+        changed = written(before.join(after, "key", "full").where(~F.coalesce(same, F.lit(False))), "changes")
+        touched = {r[0] for r in with_partition(changed.select("key.*"), name).select(_partition_value(name)).distinct().collect()}
+        if touched:
+            fresh = publish({name: new.where(_partition_value(name).isin(sorted(touched))).select(*mart.columns)}, root)
+            _set_live(spark, root, name, touched - {r.partition_value or "" for r in fresh.collect()}, False)
+
+        def part(column: str, kind: str) -> Column:
+            return (F.col(f"key.{column}") if column in spec.keys else F.lit(None)).cast(kind).alias(column)
+
+        changes.append(changed.select(
+            F.lit(name).alias("dataset"), F.col(f"key.{spec.keys[0]}").alias("facility"), part("visit_date", "date"),
+            part("full_name", "string"), "old_figure", "new_figure",
+            *[F.coalesce(c, F.lit(False)).alias(c) for c in ("was_published", "is_published")]))
+    return reduce(DataFrame.unionByName, changes)
 
 
 def read_mart(spark, path: str, name: str) -> DataFrame:

@@ -8,13 +8,13 @@ cell array, so parsing needs no shuffle; only the comparison with the mart joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardcheck.functions import decimal_text
+from wardcheck.functions import WHITESPACE_CLASS, decimal_text
 from wardcheck.operators.diff import ATOL, RTOL, multiset_differences
-from wardcheck.operators.markup import document_columns
+from wardcheck.operators.markup import distinct_documents, document_columns
 from wardcheck.operators.transforms import clean_frame
 from wardcheck.plans.marts import REPORT_DAYS, REPORT_HEADERS
 from wardcheck.sources import read_csv
@@ -70,6 +70,26 @@ def typed_documents(docs: DataFrame, num_columns: int = 3) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
+def figure_changes(snapshots: DataFrame) -> DataFrame:
+    """Averages that a report shows differently from the latest earlier report that shows them.
+
+    A report's three columns are facility type, visit date and average.  Reports are ordered by the time they
+    were rendered, then by ``doc_id``.  Runs of white space in a type count as one space.  Rows whose date or
+    number can't be read are left out, and so are figures that one report shows more than once.
+    """
+    cols = document_columns(distinct_documents(snapshots), keep=("rendered_at",)).where("readable")
+    shown = cols.select("doc_id", "rendered_at", F.explode(F.arrays_zip(*[F.col("columns")[i].alias(n) for i, n in enumerate("tda")])).alias("r"))
+    average = F.when(F.col("r.a").rlike(r"\A[+-]?[0-9]+(\.[0-9]{0,2})?\z"), F.col("r.a").try_cast("decimal(23,2)"))
+    day = F.when(F.col("r.d").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _parse_date(F.col("r.d")))
+    rows = shown.select("doc_id", "rendered_at", F.regexp_replace("r.t", f"{WHITESPACE_CLASS}+", " ").alias("facility_type"),
+                        day.alias("visit_date"), average.alias("average")).dropna(subset=["visit_date", "average"])
+    single = rows.groupBy("doc_id", "rendered_at", "facility_type", "visit_date") \
+        .agg(F.min("average").alias("average"), F.count(F.lit(1)).alias("times")).where("times = 1")
+    earlier = Window.partitionBy("facility_type", "visit_date").orderBy("rendered_at", "doc_id")
+    return single.select("doc_id", "facility_type", "visit_date", "average", F.lag("doc_id").over(earlier).alias("previous_doc_id"),
+                         F.lag("average").over(earlier).alias("previous_average")).where("average <> previous_average")
+
+
 def reconcile_reports(snapshots: DataFrame, avg_mart: DataFrame, num_columns: int = 3,
                       days: int = REPORT_DAYS) -> DataFrame:
     """Differences between each report's table and the mart rows behind it.
