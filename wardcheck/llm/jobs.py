@@ -1,8 +1,8 @@
 """The corpus jobs: each applies one operator to the tables of a folder.
 
 ``folder`` holds ``documents`` (doc_id, text, lang, ...), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality, ...), ``pages`` (page_id, url, ...) and ``embeddings`` (vec_id,
-embedding) as ``<table>.parquet``.
+``labels`` (doc_id, quality, ...), ``pages`` (page_id, url, ...), ``labelled_urls`` (url, allowed, ...)
+and ``embeddings`` (vec_id, embedding) as ``<table>.parquet``.
 Vocabulary files are looked up in ``tokenizers``, by default the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
@@ -107,11 +107,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the trained classifier."""
-    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    reviewed = url_filter.reviewed_urls(_table(spark, folder, "labelled_urls"))
+    model = url_filter.train_url_model(url_filter.training_urls(reviewed))
     return url_filter.judge_urls(_table(spark, folder, "pages"), "page_id", "url", model) \
         .withColumnRenamed("id", "page_id")
 
 
+def url_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each reviewed URL may be kept, judged by a model that never saw its site.
+
+    A folder ``url-model`` of the workspace gets ``accuracy``, the share of right verdicts for each label, and
+    ``model``, learned from all labels, to judge further pages."""
+    reviewed = written(url_filter.reviewed_urls(_table(spark, folder, "labelled_urls")))
+    judged = written(url_filter.judge_unseen_sites(reviewed))
+    root = new_workspace(spark, "url-model")
+    judged.where("label is not null").groupBy("label") \
+        .agg(F.avg((F.col("verdict") == F.col("label")).cast("int")).alias("right")).coalesce(1).write.parquet(f"{root}/accuracy")
+    url_filter.train_url_model(url_filter.training_urls(reviewed)).save(f"{root}/model")
+    return judged
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None,
                           limit: int = SEQUENCE_LENGTH) -> DataFrame:
     """Bytes and tokens of each document, and whether it is longer than a training sequence."""

@@ -1,19 +1,23 @@
 """Deciding by its URL whether a page may enter the corpus.
 
 Rules name a host and a path and hold for all subdomains.  Where none fits, logistic regression
-on hashed character n-grams of host and path decides; it is trained from a small table of
-labelled URLs.
+on hashed character n-grams of host and path decides; it learns from reviewed URLs, and how well is
+measured on sites that it did not learn from.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcheck.workspace import written
+
 FEATURES = 1 << 16
 NGRAMS = (3, 4, 5)
 #: (host, path) and verdict; the longest rule that fits wins.
@@ -23,31 +27,9 @@ RULES = {
     ("example.com", "/de/"): "block",
     ("org", "/fr/"): "allow",
 }
-#: Names of sites whose pages are unwanted, and of ordinary ones; invented for training.
-BLOCKED_NAMES = [
-    "ads-server", "track-ads", "adult-video", "xxx-cams", "best-bets", "bet-win", "casino-royal", "online-casino",
-    "poker-win", "slots-free", "buy-pills", "pills-shop", "cheap-meds", "link-farm", "spam-links", "free-money",
-    "fast-loans", "cheap-watches",
-]
-ALLOWED_NAMES = [
-    "library", "university", "museum", "news", "weather", "recipes", "gardening", "history", "science", "astronomy",
-    "football", "theatre", "cinema", "orchestra", "railway", "hospital", "parliament", "townhall", "research", "physics",
-    "mathematics", "chemistry", "biology", "literature", "poetry", "translation", "dictionary", "encyclopedia", "school",
-    "village", "mountain", "river", "ocean", "forest", "bakery", "kitchen", "workshop", "engineer", "software", "handbook",
-    "thestandard", "thenation", "thinktank", "thething", "another", "together", "northern", "southern", "interest",
-    "question", "station", "nation", "motion", "action", "tradition", "reading", "singing", "thread", "other", "weatherly",
-]
-
-
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``url`` and ``blocked`` (1.0 or 0.0): each name under several prefixes, endings and paths."""
-    rows = []
-    for names, blocked in ((BLOCKED_NAMES, 1.0), (ALLOWED_NAMES, 0.0)):
-        for i, name in enumerate(names):
-            for k, prefix in enumerate(("", "www.", "m.", "blog.")):
-                end, lang = ("com", "org", "net")[(i + k) % 3], ("en", "de", "fr", "es")[(i + k) % 4]
-                rows.append((f"https://{prefix}{name}.example.{end}/{lang}/{37 * i + 211 * k}", blocked))
-    return spark.createDataFrame(rows, "url string, blocked double")
+#: Digits that stand for letters in disguised names, and these letters.
+DISGUISES = ("013457", "oieast")
+FOLDS = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -77,19 +59,73 @@ def character_ngrams(text: Column, sizes: tuple[int, ...] = NGRAMS) -> Column:
     return F.flatten(F.array(*[of_size(n) for n in sizes]))
 
 
+def site_of(url: Column) -> Column:
+    """The host in lower case without a port or one leading ``www.``, ``m.`` or ``blog.``; empty without ``//``."""
+    return F.regexp_replace(F.lower(F.regexp_extract(url, r"(?s)\A.*?//([^/?#:]*)", 1)), r"\A(www|m|blog)\.", "")
+
+
 def with_ngrams(urls: DataFrame, url_column: str) -> DataFrame:
-    host, path = host_and_path(F.col(url_column))
+    """Add the character n-grams of host and path, also for a url without a scheme."""
+    bare = F.regexp_replace(F.lower(F.trim(F.coalesce(F.col(url_column), F.lit("")))), r"\A[^/?#]*//", "")
+    bare = F.regexp_replace(bare, r"\A(www|m|blog)\.", "")
+    pattern = r"(?s)\A([^/?#:]*)(?::[0-9]*)?([^?#]*)"
     # Digits of a page number say nothing about a site.
-    text = F.regexp_replace(F.concat(F.lit("^"), host, F.lit("$"), path), "[0-9]+", "0")
-    return urls.withColumn("_text", text).withColumn("_ngrams", character_ngrams(F.col("_text")))
+    host, path = F.translate(F.regexp_extract(bare, pattern, 1), *DISGUISES), F.regexp_replace(F.regexp_extract(bare, pattern, 2), "[0-9]+", "0")
+    return urls.withColumn("_ngrams", F.concat(character_ngrams(F.concat(F.lit("^"), host, F.lit("$"))),
+                                               F.transform(character_ngrams(F.concat(path, F.lit("$"))), lambda g: F.concat(F.lit("/"), g))))
+
+
+def _features(features: int) -> HashingTF:
+    return HashingTF(numFeatures=features, binary=True, inputCol="_ngrams", outputCol="_features")
+
+
+def _classifier() -> LogisticRegression:
+    return LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_probability",
+                              rawPredictionCol="_raw", predictionCol="_predicted", maxIter=60, regParam=0.02)
 
 
 def train_url_model(labelled: DataFrame, features: int = FEATURES) -> PipelineModel:
     """Fit the classifier to ``url`` and ``blocked`` (1.0 or 0.0)."""
-    steps = [HashingTF(numFeatures=features, binary=True, inputCol="_ngrams", outputCol="_features"),
-             LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_probability",
-                                rawPredictionCol="_raw", predictionCol="_predicted", maxIter=60, regParam=0.02)]
-    return Pipeline(stages=steps).fit(with_ngrams(labelled, "url"))
+    return Pipeline(stages=[_features(features), _classifier()]).fit(with_ngrams(labelled, "url"))
+
+
+def reviewed_urls(labelled: DataFrame) -> DataFrame:
+    """``url``, ``site`` and ``label`` of each distinct url of ``labelled`` (``url``, ``allowed``).
+
+    A url without an allowed value, or with both, has a null label."""
+    both = F.min("allowed") != F.max("allowed")
+    return labelled.groupBy("url").agg(F.when(~both, F.min("allowed")).alias("label")) \
+        .select("url", F.coalesce(site_of(F.col("url")), F.lit("")).alias("site"), "label")
+
+
+def training_urls(reviewed: DataFrame) -> DataFrame:
+    """``url`` and ``blocked`` of the reviewed urls that have a label."""
+    return reviewed.where("label is not null").select("url", F.when(F.col("label"), 0.0).otherwise(1.0).alias("blocked"))
+
+
+def judge_unseen_sites(reviewed: DataFrame, folds: int = FOLDS, features: int = FEATURES) -> DataFrame:
+    """Add ``verdict``, whether a page may be kept, learned from the labels of other sites alone.
+
+    Sites are dealt into ``folds`` parts by their name; each part is judged by a model of the others.  If these
+    have only one label or none, the verdict is that label, or true.
+    """
+    fold = F.pmod(F.crc32("site"), F.lit(folds)).cast("int").alias("fold")
+    blocked = F.when(F.col("label"), 0.0).when(~F.col("label"), 1.0).alias("blocked")
+    # Sorted, so that sums, and with them the verdicts, are the same in each run.
+    rows = written(_features(features).transform(with_ngrams(reviewed.select("*", fold, blocked), "url")).drop("_ngrams")
+                   .repartition("url").sortWithinPartitions("url"), "urls")
+    counts = {(r.fold, r.blocked): r["count"] for r in rows.groupBy("fold", "blocked").count().collect()}
+    judged = []
+    for k in range(folds):
+        part, others = rows.where(F.col("fold") == k), rows.where((F.col("fold") != k) & F.col("blocked").isNotNull())
+        labels = {label for (f, label), _ in counts.items() if f != k and label is not None}
+        if len(labels) == 2:
+            verdict = vector_to_array("_probability")[1] <= 0.5
+            part = _classifier().fit(others).transform(part)
+        else:
+            verdict = F.lit(labels != {1.0})
+        judged.append(part.select("url", "site", "label", verdict.alias("verdict")))
+    return reduce(DataFrame.unionByName, judged)
 
 
 def judge_urls(pages: DataFrame, id_column: str, url_column: str, model: PipelineModel,
