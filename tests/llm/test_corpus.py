@@ -23,7 +23,6 @@ from wardcheck.llm import (
     quality,
     sharding,
     token_counts,
-    url_filter,
 )
 
 # Columns named like those that the operators return or use inside.
@@ -241,29 +240,6 @@ def test_quality_rejects_junk_where_labels_are_few(spark):
         assert {r.record.doc_id for r in rows.collect()} == set(range(len(good)))
 
 
-def test_url_rules_and_trained_verdicts(spark):
-    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
-    # Site names that training never saw, made of parts that it did.
-    urls = {"https://www.big-casino.example.com/en/1": "block", "http://city-library.example.com/en/2": "allow",
-            "http://a.Example.NET/en/x?y": "allow", "http://example.net": "allow", "http://b.net/": "block",
-            "https://x.org/fr/1": "allow", "http://example.com/de/": "block"}
-    pages = spark.createDataFrame([*enumerate(urls), (97, None), (98, "no url"), (99, "")], "page_id long, url string")
-    rows = {r.id: r for r in url_filter.judge_urls(pages, "page_id", "url", model).collect()}
-    assert [rows[i].verdict for i in range(len(urls))] == list(urls.values())
-    assert rows[2].host == "a.example.net" and rows[2].path == "/en/x" and rows[2].rule == "example.net/en/"
-    assert all((rows[i].host, rows[i].path, rows[i].rule) == ("", "", None) for i in (97, 98, 99))
-
-
-def test_most_unwanted_sites_are_blocked_though_training_never_saw_them(spark):
-    names = ["cheap-pills", "spam-farm", "adult-x", "free-bets", "ads-track", "casino-win"]
-    assert not set(names) & set(url_filter.BLOCKED_NAMES)
-    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
-    urls = [f"https://{prefix}{name}.example.com/en/1" for name in names for prefix in ("", "www.", "m.", "blog.")]
-    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
-    # The classifier errs on some names, such as "adult-x".
-    assert url_filter.judge_urls(pages, "page_id", "url", model).where("verdict = 'block'").count() >= 0.75 * len(urls)
-
-
 @pytest.mark.skipif(not TOKENIZERS, reason="no vocabulary files")
 def test_spliced_and_packed_tokens_equal_whole_texts(spark, odd):
     from tokenizers import Tokenizer

@@ -25,7 +25,9 @@ def map_rows(df: DataFrame, partition: Callable[[Iterator[tuple[list, ...]]], It
              fields: list[T.StructField]) -> DataFrame:
     """Apply ``partition`` to the batches of each partition.
 
-XX    """
+    It receives an iterator of batches, each a tuple of column value lists, and yields lists of
+    result rows, or tuples of result columns, so no more than one batch and its results are held at a time.
+    """
     schema = T.StructType(fields)
     arrow = to_arrow_schema(schema)
 

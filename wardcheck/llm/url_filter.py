@@ -41,7 +41,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], str]) -> tuple[Column, Column]:
-    """The longest rule that fits and its verdict, or nulls."""
+    """The longest rule that fits and its verdict, or nulls; of equally long ones the last in ``rules``."""
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for (h, p), v in sorted(rules.items(), key=lambda r: len("".join(r[0]))):
         fits = ((host == h) | host.endswith(f".{h}")) & path.startswith(p)
@@ -51,12 +51,8 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], str])
 
 def character_ngrams(text: Column, sizes: tuple[int, ...] = NGRAMS) -> Column:
     """All character n-grams of ``text``; a text shorter than n has none."""
-    def of_size(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(text) - (n - 1))
-        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))) \
-            .otherwise(F.array().cast("array<string>"))
-
-    return F.flatten(F.array(*[of_size(n) for n in sizes]))
+    # A lookahead finds one at each place, in time that grows with the length of the text alone.
+    return F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in sizes]))
 
 
 def site_of(url: Column) -> Column:
@@ -69,10 +65,12 @@ def with_ngrams(urls: DataFrame, url_column: str) -> DataFrame:
     bare = F.regexp_replace(F.lower(F.trim(F.coalesce(F.col(url_column), F.lit("")))), r"\A[^/?#]*//", "")
     bare = F.regexp_replace(bare, r"\A(www|m|blog)\.", "")
     pattern = r"(?s)\A([^/?#:]*)(?::[0-9]*)?([^?#]*)"
+    host = F.translate(F.regexp_extract(bare, pattern, 1), *DISGUISES)
     # Digits of a page number say nothing about a site.
-    host, path = F.translate(F.regexp_extract(bare, pattern, 1), *DISGUISES), F.regexp_replace(F.regexp_extract(bare, pattern, 2), "[0-9]+", "0")
-    return urls.withColumn("_ngrams", F.concat(character_ngrams(F.concat(F.lit("^"), host, F.lit("$"))),
-                                               F.transform(character_ngrams(F.concat(path, F.lit("$"))), lambda g: F.concat(F.lit("/"), g))))
+    path = F.regexp_replace(F.regexp_extract(bare, pattern, 2), "[0-9]+", "0")
+    of_host = character_ngrams(F.concat(F.lit("^"), host, F.lit("$")))
+    of_path = F.transform(character_ngrams(F.concat(path, F.lit("$"))), lambda g: F.concat(F.lit("/"), g))
+    return urls.withColumn("_ngrams", F.concat(of_host, of_path))
 
 
 def _features(features: int) -> HashingTF:
@@ -85,7 +83,9 @@ def _classifier() -> LogisticRegression:
 
 
 def train_url_model(labelled: DataFrame, features: int = FEATURES) -> PipelineModel:
-    """Fit the classifier to ``url`` and ``blocked`` (1.0 or 0.0)."""
+    """Fit the classifier to ``url`` and ``blocked`` (1.0 or 0.0); without any row it blocks nothing."""
+    if labelled.isEmpty():
+        labelled = labelled.sparkSession.createDataFrame([("", 0.0)], "url string, blocked double")
     return Pipeline(stages=[_features(features), _classifier()]).fit(with_ngrams(labelled, "url"))
 
 
