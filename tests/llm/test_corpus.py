@@ -148,6 +148,14 @@ def test_leaks_with_small_edits_are_found_and_others_left_alone(spark):
     assert all(texts[r.id][r.start:r.end].lower().split()[0].strip(",") == item[0] for r in rows)
 
 
+def test_short_items_match_exactly_where_they_stand_alone(spark):
+    texts = ["Who was first?\nAda, of course", "asked who was first among them", "Who was last?", "ada", "WHO WAS FIRST", None]
+    benchmark = spark.createDataFrame([(1, "Who was first?"), (2, "Ada"), (3, "?!"), (4, "")], "item_id long, text string")
+    rows = decontamination.find_leaks(documents(spark, texts), "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(r.id, r.item_id, texts[r.id][r.start:r.end]) for r in rows} == {
+        (0, 1, "Who was first"), (3, 2, "ada"), (4, 1, "WHO WAS FIRST")}
+
+
 def test_bit_parallel_distance_equals_the_edit_table():
     rng = random.Random(2)
     for _ in range(200):

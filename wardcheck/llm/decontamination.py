@@ -23,6 +23,8 @@ WORD = re.compile(r"[^\W_]+")
 EDIT_SHARE = 0.15
 MIN_WORDS = 8
 BLOCK_CHARS = 16_000_000
+#: Characters that end a line, a sentence or a part of it.
+BOUNDARY = re.compile(r"[\n.!?:;]")
 
 
 def normalise(text: str | None) -> str:
@@ -69,16 +71,25 @@ def find_passage(item: list[str], passage: list[str]) -> tuple[int, int, int]:
     return edits, end - length, end
 
 
+def stands_alone(text: str, spans: list[tuple[int, int]], first: int, end: int) -> bool:
+    """Whether the words ``first`` to ``end`` (exclusive) of ``text`` are a line or sentence of their own."""
+    return ((first == 0 or BOUNDARY.search(text, spans[first - 1][1], spans[first][0]) is not None)
+            and (end == len(spans) or BOUNDARY.search(text, spans[end - 1][1], spans[end][0]) is not None))
+
+
 def _match_block(documents: DataFrame, id_column: str, text_column: str, items: list[tuple], item_field: T.StructField,
-                 edit_share: float) -> DataFrame:
+                 edit_share: float, min_words: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast([(k, normalise(t).split()) for k, t in items])
 
+    def allowed_edits(item: list[str]) -> int:
+        return int(len(item) * edit_share) if len(item) >= min_words else 0
+
     def partition(batches: Iterator[tuple[list, ...]]) -> Iterator[list[tuple]]:
         import ahocorasick
 
         automaton, known = ahocorasick.Automaton(), defaultdict(list)
         for number, (_, item) in enumerate(shared.value):
-            for first, piece in pieces(item, int(len(item) * edit_share)):
+            for first, piece in pieces(item, allowed_edits(item)):
                 known[f" {' '.join(piece)} "].append((number, first, len(piece)))
         for text, places in known.items():
             automaton.add_word(text, places)
@@ -98,7 +109,7 @@ def _match_block(documents: DataFrame, id_column: str, text_column: str, items:
                     last = int(np.searchsorted(ends, position)) + 1
                     for number, first, size in places:
                         item = shared.value[number][1]
-                        budget = int(len(item) * edit_share)
+                        budget = allowed_edits(item)
                         begin = max(0, last - size - first - budget)
                         if begin + len(item) <= done.get(number, 0):
                             continue
@@ -108,7 +119,8 @@ def _match_block(documents: DataFrame, id_column: str, text_column: str, items:
                             done[number] = begin + end
                 if found:
                     spans = [m.span() for m in WORD.finditer(text)]
-                    rows += [(k, i, e, spans[a][0], spans[b - 1][1], n) for k, i, e, a, b, n in dict.fromkeys(found)]
+                    rows += [(k, i, e, spans[a][0], spans[b - 1][1], n) for k, i, e, a, b, n in dict.fromkeys(found)
+                             if n >= min_words or stands_alone(text, spans, a, b)]
             yield rows
 
     integer = T.LongType()
@@ -124,20 +136,21 @@ def find_leaks(documents: DataFrame, id_column: str, text_column: str, benchmark
     """``id``, ``item_id``, ``edits``, ``start``, ``end`` and ``item_words`` of each passage that equals an
     item but for at most ``edit_share`` of the item's words; offsets are characters of the text.
 
-    Case, punctuation and white space don't count.  Items of fewer than ``min_words`` words are too
-    short to be evidence and match nothing, as do null and empty texts.  The items are broadcast in
-    blocks of about ``block_chars``, each of which is compared with all documents; repeated items
-    match repeatedly.
+    Case, punctuation and white space don't count.  An item of fewer than ``min_words`` words has to
+    match exactly and as a line or sentence of its own, since prose may hold so few words by chance.
+    Null and wordless texts match nothing.  Of equally close passages around a hit the first to end
+    counts.  The items are broadcast in blocks of about ``block_chars``, each of which is compared with
+    all documents; repeated items match repeatedly.
     """
     items = benchmark.select(F.col(item_id_column).alias("item"), F.col(item_text_column).alias("words")) \
-        .where(F.length("words") >= 2 * min_words - 1)
+        .where(F.length("words") > 0)
     total = items.select(F.sum(F.length("words"))).first()[0] or 0
     blocks = max(1, -(-total // block_chars))
     item_field = field(benchmark, item_id_column, "item_id")
     result = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block) if blocks > 1 else items
-        rows = [(r[0], r[1]) for r in part.toLocalIterator() if len(WORD.findall(r[1])) >= min_words]
-        matches = _match_block(documents, id_column, text_column, rows, item_field, edit_share)
+        rows = [(r[0], r[1]) for r in part.toLocalIterator() if WORD.search(r[1])]
+        matches = _match_block(documents, id_column, text_column, rows, item_field, edit_share, min_words)
         result = matches if result is None else result.unionByName(matches)
     return result
