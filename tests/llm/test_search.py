@@ -110,6 +110,28 @@ def test_repeated_and_huge_vectors_are_ranked_exactly(spark):
     assert vector_search.search_vectors(table.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def test_shards_meet_all_blocks_in_separate_partitions(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(500)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = vector_search.search_vectors(table, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 5, shard_vectors=100, block_queries=7)
+        assert sorted(map(tuple, found.collect())) == nearest(rows, 5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_large_ids_beside_a_missing_one_keep_all_digits(spark):
+    rng = random.Random(6)
+    rows = [(None if i % 7 == 3 else 2 ** 60 + 4 + i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(100)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.search_vectors(table.where("vec_id is not null"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 5)
+    assert sorted(map(tuple, found.collect())) == nearest([r for r in rows if r[0] is not None], 5)
+    found = vector_search.search_vectors(table, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 100)
+    assert {r.id for r in found.collect()} == {i for i, _ in rows}
+
+
 def token_ends(tokens):
     ends, total = [], 0
     for t in tokens:

@@ -14,10 +14,12 @@ bounded size, and the results of the shards are merged.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardcheck.llm.ranking import best_rows
 from wardcheck.workspace import checkpoint_dir
@@ -28,11 +30,11 @@ BLOCK_QUERIES = 8192
 STEP = 2048
 
 
-def whole_numbers(vectors: pd.Series, scale: int, dimensions: int) -> np.ndarray:
+def whole_numbers(vectors: pa.ChunkedArray, scale: int, dimensions: int) -> np.ndarray:
     """``floor(scale * x)`` of each component, a row for each vector; short vectors get zeros at the end."""
+    lengths = pc.list_value_length(vectors).to_numpy()
     out = np.zeros((len(vectors), dimensions))
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
+    out[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return np.floor(out * scale)
 
 
@@ -67,12 +69,12 @@ class Postings:
         return found, scores
 
 
-def _search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, scale: int, k: int) -> pd.DataFrame:
+def _search_shard(queries: pa.Table, vectors: pa.Table, scale: int, k: int) -> pa.Table:
     """``query``, ``id`` and ``score`` of the ``k`` best vectors of the shard for each query; ``own`` tells
-    whether id and vector are the query's."""
+    whether id and vector are the query's.  Ids stay in Arrow, as numbers beside a null would lose digits in pandas."""
     # Equal scores: the smaller id first, null last.
-    vectors = vectors.sort_values("id", na_position="last", kind="stable")
-    width = max(queries["vector"].map(len).max(), vectors["vector"].map(len).max())
+    vectors = vectors.take(pc.sort_indices(vectors["id"], null_placement="at_end"))
+    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, vectors))
     asked, stored = (whole_numbers(side["vector"], scale, width) for side in (queries, vectors))
     if width * np.abs(asked).max(initial=0) * np.abs(stored).max(initial=0) >= 2 ** 53:
         asked, stored = ([[int(x) for x in row] for row in side] for side in (asked, stored))
@@ -96,10 +98,10 @@ def _search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, scale: int, k: i
     score = np.concatenate(scores)
     if score.dtype == object:
         score = [min(max(s, 1 - 2 ** 63), 2 ** 63 - 1) for s in score]
-    ids = vectors["id"].to_numpy()[place]
-    own = (pd.Series(ids) == queries["id"].to_numpy()[number]) | pd.isna(ids) & pd.isna(queries["id"].to_numpy()[number])
-    return pd.DataFrame({"query": queries["query"].to_numpy()[number], "id": ids, "score": np.asarray(score, np.int64),
-                         "own": own & (stored[place] == asked[number]).all(1)})
+    ids, asking = vectors["id"].take(pa.array(place)), queries["id"].take(pa.array(number))
+    same = pc.if_else(pc.is_null(asking), pc.is_null(ids), pc.fill_null(pc.equal(ids, asking), False)).to_numpy()
+    return pa.table({"query": queries["query"].take(pa.array(number)), "id": ids, "score": np.asarray(score, np.int64),
+                     "own": same & (stored[place] == asked[number]).all(1)})
 
 
 def search_vectors(vectors: DataFrame, id_column: str, vector_column: str, queries: Column, k: int = 20, scale: int = 64,
@@ -123,19 +125,21 @@ def search_vectors(vectors: DataFrame, id_column: str, vector_column: str, queri
     shards, blocks = max(1, -(-n_vectors // shard_vectors)), max(1, -(-n_queries // block_queries))
 
     def dealt(df: DataFrame, key: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.lit(parts))) \
+        # Both sides need the same type of key: equal numbers of two types go to different partitions.
+        return df.withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.lit(parts)).cast("int")) \
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     left = dealt(asked, "query", "block", blocks, "shard", shards)
     right = dealt(rows.select("id", "vector"), "id", "shard", shards, "block", blocks)
     schema = T.StructType([T.StructField("query", T.LongType()), T.StructField("id", vectors.schema[id_column].dataType),
                            T.StructField("score", T.LongType()), T.StructField("own", T.BooleanType())])
+    arrow = to_arrow_schema(schema)
 
-    def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
+    def search(q: pa.Table, v: pa.Table) -> pa.Table:
         # One more than k, since a query may find itself.
-        return _search_shard(q, v, scale, k + 1) if len(q) and len(v) else pd.DataFrame({n: [] for n in schema.names})
+        return _search_shard(q, v, scale, k + 1) if len(q) and len(v) else arrow.empty_table()
 
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(search, schema)
+    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search, schema)
     best = best_rows(found, "query", [F.desc("score"), F.asc_nulls_last("id")], "id", k + 1)
     # One row with the query's id and vector is left out, or the last one where none is among the best.
     own = F.coalesce(F.min(F.when(F.col("own"), F.col("rank"))).over(Window.partitionBy("query")), F.lit(k + 1))
