@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from brute import documents_of, folder_of, prose
@@ -67,6 +68,19 @@ def test_queries_in_several_blocks_are_ranked_alike(spark):
     assert sorted(map(tuple, found.collect())) == ranked(texts, items, 5)
 
 
+def test_index_files_hold_few_blocks_however_many_a_task_writes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 1)
+    monkeypatch.setattr(lexical_search, "new_workspace", lambda *_: str(tmp_path))
+    rng = random.Random(4)
+    texts, items = [prose(rng, 30) for _ in range(30)], [prose(rng, 10) for _ in range(3)]
+    queries = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = lexical_search.search_documents(documents_of(spark, texts).coalesce(1), "doc_id", "text", queries, "item_id", "text", 5)
+    assert sorted(map(tuple, found.collect())) == ranked(texts, items, 5)
+    for table in ("index", "scored-0"):
+        sizes = [parquet.read_metadata(f).num_rows for f in (tmp_path / table).glob("*.parquet")]
+        assert sum(sizes) == 30 and max(sizes) <= lexical_search.FILE_BLOCKS
+
+
 def test_pair_bounds_hold_for_every_document():
     rng = random.Random(1)
     for _ in range(500):

@@ -22,8 +22,8 @@ def field(df: DataFrame, column: str, name: str) -> T.StructField:
 
 
 def map_rows(df: DataFrame, partition: Callable[[Iterator[tuple[list, ...]]], Iterable[list[tuple] | tuple[np.ndarray, ...]]],
-             fields: list[T.StructField]) -> DataFrame:
-    """Apply ``partition`` to the batches of each partition.
+             fields: list[T.StructField], batch_rows: int | None = None) -> DataFrame:
+    """Apply ``partition`` to the batches of each partition, which have ``batch_rows`` rows at most if given.
 
     It receives an iterator of batches, each a tuple of column value lists, and yields lists of
     result rows, or tuples of result columns, so no more than one batch and its results are held at a time.
@@ -32,7 +32,8 @@ def map_rows(df: DataFrame, partition: Callable[[Iterator[tuple[list, ...]]], It
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (tuple(c.to_pylist() for c in b.columns) for b in batches)
+        inputs = (tuple(c.to_pylist() for c in b.slice(i, batch_rows).columns)
+                  for b in batches for i in range(0, max(1, b.num_rows), batch_rows or max(1, b.num_rows)))
         for rows in partition(inputs):
             columns = rows if isinstance(rows, tuple) else list(zip(*rows))
             if columns:

@@ -30,6 +30,8 @@ TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BLOCK_DOCUMENTS = 2000
 BLOCK_TERMS = 1_000_000
 QUERY_CHARS = 4_000_000
+#: A reader decodes a file's blocks together, so each file holds few of them, however large the input is.
+FILE_BLOCKS = 4
 
 
 def terms(text: str | None) -> list[str]:
@@ -120,7 +122,7 @@ def score_blocks(index: DataFrame, weights: Broadcast, pairs: Broadcast, documen
     return map_rows(index, partition, [
         T.StructField("ids", key), T.StructField("terms", T.ArrayType(T.StringType())), T.StructField("ends", T.ArrayType(integer)),
         T.StructField("places", T.BinaryType()), T.StructField("scores", T.BinaryType()),
-        T.StructField("pairs", T.ArrayType(integer)), T.StructField("joint", T.ArrayType(long))])
+        T.StructField("pairs", T.ArrayType(integer)), T.StructField("joint", T.ArrayType(long))], batch_rows=1)
 
 
 def pair_bound(times: tuple[int, int], most: tuple[int, int], joint: int) -> int:
@@ -193,7 +195,7 @@ def search_blocks(blocks: DataFrame, queries: Broadcast, pairs: Broadcast, k: in
 
     key = blocks.schema["ids"].dataType.elementType
     return map_rows(blocks, partition, [T.StructField("query", T.IntegerType()), T.StructField("id", key),
-                                        T.StructField("score", T.LongType())])
+                                        T.StructField("score", T.LongType())], batch_rows=1)
 
 
 def query_blocks(queries: DataFrame, id_column: str, text_column: str, chars: int) -> Iterator[list[tuple]]:
@@ -223,7 +225,7 @@ def search_documents(documents: DataFrame, id_column: str, text_column: str, que
     of which is compared with the whole index.
     """
     spark, folder = documents.sparkSession, new_workspace(documents.sparkSession, "lexical")
-    index_documents(documents, id_column, text_column).write.parquet(f"{folder}/index")
+    index_documents(documents, id_column, text_column).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     count, total = index.select(F.sum(F.size("ids")), F.sum(F.aggregate(
         "lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()
@@ -237,7 +239,8 @@ def search_documents(documents: DataFrame, id_column: str, text_column: str, que
         ordered = [[(t, query[t]) for t in in_order(query, weights)] for _, query in rows]
         pairs = sorted({p for query in ordered for p in neighbours([t for t, _ in query])})
         shared = [spark.sparkContext.broadcast(x) for x in (weights, pairs, ordered)]
-        score_blocks(index, *shared[:2], count or 0, total or 1).write.parquet(f"{folder}/scored-{number}")
+        score_blocks(index, *shared[:2], count or 0, total or 1) \
+            .write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(f"{folder}/scored-{number}")
         found = search_blocks(spark.read.parquet(f"{folder}/scored-{number}"), shared[2], shared[1], k)
         names = spark.createDataFrame([(i, key) for i, (key, _) in enumerate(rows)],
                                       T.StructType([T.StructField("query", T.IntegerType()), field(queries, query_id_column, "query_id")]))
