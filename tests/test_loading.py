@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from wardcheck.operators.keys import assign_dense_ids
+from wardcheck.operators.keys import assign_dense_ids, new_rows_in_order, number_new_rows
+from wardcheck.operators.merge import new_key_rows
 from wardcheck.plans import jobs
 from wardcheck.plans import loading as L
 from wardcheck.plans import marts as M
@@ -74,6 +75,18 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert sorted(r[2] for r in results[0]) == list(range(11, 11 + len(rows)))
 
 
+def test_new_rows_are_found_and_numbered_with_one_shuffle(spark):
+    rows = [(i % 40, f"n{i % 3}", i % 5) for i in range(300)] + [(None, "n1", 2), (7, None, None)]
+    df = spark.createDataFrame(rows, "k long, s string, v int").repartition(3)
+    known = spark.createDataFrame([(i, "n1") for i in range(0, 60, 2)] * 2 + [(None, "n1"), (7, None)], "k long, s string")
+    expected = assign_dense_ids(new_key_rows(df, known, [("k", "k"), ("s", "s")]), ["k", "s", "v"], 10)
+    numbered = number_new_rows(df, known, ["k", "s"], ["v"], 10)
+    assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, expected.collect()))
+    stored = df.localCheckpoint()
+    plan = new_rows_in_order(stored, known, ["k", "s"], ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
+
+
 def test_merge_facilities_inserts_new_keys_only(spark, warehouse):
     out = jobs.merge_facilities(spark, warehouse)
     rows = sorted((r.external_id, r.facility_name) for r in out.collect())

@@ -39,6 +39,37 @@ def assign_dense_ids(df: DataFrame, order_columns: list[str], start_after, id_co
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = kept.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     kept.unpersist()
+    return _number(ranged, start_after, id_column)
+
+
+def new_rows_in_order(df: DataFrame, known: DataFrame, key: list[str], further_order: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``key`` no row of ``known`` has, in ranges sorted by ``key`` and then ``further_order``.
+
+    Rows and known keys are dealt out together by ranges of the key.  So the one shuffle that the order
+    needs also brings equal keys together, and no join has to shuffle the rows before.  A null never matches.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = df.withColumn("_known", F.lit(False)).unionByName(
+        known.select(*key).dropna().withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    same_key = Window.partitionBy(*key).orderBy(*further_order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    order = [F.asc_nulls_first(c) for c in [*key, *further_order]]
+    return (both.repartitionByRange(n, *order[:len(key)])
+            .withColumn("_known", F.max("_known").over(same_key)).where(~F.col("_known")).drop("_known")
+            .sortWithinPartitions(*order))
+
+
+def number_new_rows(df: DataFrame, known: DataFrame, key: list[str], further_order: list[str], start_after,
+                    id_column: str = "id") -> DataFrame:
+    """``new_rows_in_order`` with the ids that ``assign_dense_ids`` gives in the same order.
+
+    Range bounds are sampled from ``df``, so it is read twice and should be stored."""
+    checkpoint_dir(df.sparkSession)
+    return _number(new_rows_in_order(df, known, key, further_order).checkpoint(eager=True), start_after, id_column)
+
+
+def _number(ranged: DataFrame, start_after, id_column: str) -> DataFrame:
+    """Number the rows of a checkpointed frame in the order of its partitions."""
     local = (ranged
              .withColumn("_part", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS_MASK))))

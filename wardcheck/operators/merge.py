@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcheck.functions import count_where
@@ -95,8 +95,7 @@ def merge_insert_only(batch: DataFrame, target: DataFrame, keys: list[tuple[str,
 
 
 def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, str]],
-                 materialize: bool = True, known: DataFrame | None = None,
-                 valid: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Swap natural ids for surrogate ids, like inner joins, and list the unresolved rows.
 
     ``dimensions`` holds ``(fact column, dimension, natural key column, surrogate id
@@ -105,34 +104,25 @@ def resolve_keys(facts: DataFrame, dimensions: list[tuple[str, DataFrame, str, s
     dimension once, with ``unresolved`` naming the failing fact columns.
 
     One left join per dimension serves both outputs, so the facts are joined only once
-    per dimension.  Each fact row is tagged first, so that a row repeated by a
-    multiple match on one side is listed once when the other side fails.  With
-    ``materialize`` the joined rows are checkpointed once, so the resolved rows, the
+    per dimension.  The last dimension is joined first: name the largest last, and the facts
+    are shuffled for it before further columns make them wider.  Each fact row is tagged
+    first, so that a row repeated by a multiple match on one side is listed once when the
+    other side fails.  With ``materialize`` the joined rows are checkpointed once, so the resolved rows, the
     unresolved list and later validation do not repeat the joins.
-
-    ``known`` is the target's key: the surrogate ids in the order of ``dimensions``, then
-    fact columns under their own names.  ``valid`` rows with a known key are left out
-    before anything is written, so a rerun that adds nothing writes next to nothing.
     """
     joined = facts.withColumn("_row", F.monotonically_increasing_id())
-    found = []
-    for i, (fact_col, dim, natural, surrogate) in enumerate(dimensions):
+    found = [(fact_col, F.col(f"_s{i}")) for i, (fact_col, *_) in enumerate(dimensions)]
+    for i, (fact_col, dim, natural, surrogate) in reversed(list(enumerate(dimensions))):
         pairs = dim.select(F.col(natural).alias(f"_n{i}"), F.col(surrogate).alias(f"_s{i}"))
         joined = joined.join(pairs, joined[fact_col] == pairs[f"_n{i}"], "left").drop(f"_n{i}")
-        found.append((fact_col, F.col(f"_s{i}")))
-    if known is not None:
-        names = [f"_s{i}" for i in range(len(dimensions))] + known.columns[len(dimensions):]
-        target = known.toDF(*[f"_t{i}" for i in range(len(names))])
-        same = F.lit(True) if valid is None else valid
-        for i, name in enumerate(names):
-            same = same & (joined[name] == target[f"_t{i}"])
-        joined = joined.join(target, same, "left_anti")
-    if materialize:
-        checkpoint_dir(facts.sparkSession)
-        joined = joined.checkpoint(eager=True)
     all_found = F.lit(True)
     for _, s in found:
         all_found = all_found & s.isNotNull()
+    # Only unresolved rows are listed with their natural ids; the others needn't store them.
+    joined = joined.withColumns({c: F.when(~all_found, F.col(c)) for c, _ in found})
+    if materialize:
+        checkpoint_dir(facts.sparkSession)
+        joined = joined.checkpoint(eager=True)
     resolved = joined.where(all_found).select(
         *[next((s.alias(c) for fc, s in found if fc == c), F.col(c)) for c in facts.columns])
     missing = F.filter(F.array(*[F.when(s.isNull(), F.lit(fc)) for fc, s in found]), lambda x: x.isNotNull())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardcheck.operators.merge import (cascade_delete, merge_insert_only, new_key_rows, redirect,
                                        resolve_keys, split_valid, survivors)
-from wardcheck.operators.keys import assign_dense_ids, max_id
+from wardcheck.operators.keys import assign_dense_ids, max_id, number_new_rows
 from wardcheck.operators.transforms import filter_date_scope
 from wardcheck.plans import marts as M
 from wardcheck.plans.warehouse import (FACILITIES, FACILITIES_SCHEMA, FACILITY_CONSTRAINTS,
@@ -135,7 +135,7 @@ def merge_patients(spark: SparkSession, staged: DataFrame, tables: NormalisedTab
 
 
 def resolve_visit_keys(staged_visits: DataFrame, facilities: DataFrame, patients: DataFrame,
-                       date_scope: str | _dt.date, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                       date_scope: str | _dt.date) -> tuple[DataFrame, DataFrame]:
     """Staged visits up to ``date_scope`` with surrogate ids, and the unresolved ones.
 
     Visits match facilities on ``facility_id = external_id`` and patients on
@@ -145,8 +145,7 @@ def resolve_visit_keys(staged_visits: DataFrame, facilities: DataFrame, patients
     scoped = filter_date_scope(staged_visits.select(*VISIT_FEED.names), "visit_timestamp", date_scope)
     resolved, unresolved = resolve_keys(scoped, [
         ("facility_id", facilities, "external_id", "id"),
-        ("patient_id", patients, "external_id", "id")],
-        known=known, valid=RESOLVED_VISIT_CONSTRAINTS.valid())
+        ("patient_id", patients, "external_id", "id")])
     return resolved.select("facility_id", "patient_id", "visit_timestamp", "treatment_cost",
                            "duration_minutes"), unresolved
 
@@ -163,10 +162,10 @@ def merge_visits(spark: SparkSession, staged_visits: DataFrame, tables: Normalis
     first, last = filter_date_scope(staged_visits, "visit_timestamp", date_scope).agg(
         F.min("visit_timestamp"), F.max("visit_timestamp")).first()
     known = target.select(*VISIT_KEY).where(F.col("visit_timestamp").between(F.lit(first), F.lit(last)))
-    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope, known)
+    candidates, unresolved = resolve_visit_keys(staged_visits, facilities, patients, date_scope)
     valid, rejected = split_valid(candidates, RESOLVED_VISIT_CONSTRAINTS)
-    order = ["visit_timestamp", "facility_id", "patient_id", "treatment_cost", "duration_minutes"]
-    inserted = assign_dense_ids(valid, order, max_id(target))
+    inserted = number_new_rows(valid, known, ["visit_timestamp", "facility_id", "patient_id"],
+                               ["treatment_cost", "duration_minutes"], max_id(target))
     _quarantine(rejected, f"{tables.quarantine}/{VISITS}")
     _quarantine(unresolved, f"{tables.quarantine}/unresolved_{VISITS}")
     rows = inserted.select(*VISITS_SCHEMA.names)
