@@ -236,6 +236,30 @@ def test_pairs_seen_once_count_wherever_they_are_looked_up(spark):
         assert all(other[i] == pytest.approx(scores[0][i], abs=1e-6) for i in range(103))
 
 
+def test_scores_do_not_depend_on_how_pairs_are_dealt_out(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(6000)]
+    docs = documents(spark, [" ".join(words[i:i + 40]) for i in range(0, 6000, 40)])
+    scores = []
+    for bucket_tokens, chunk_tokens in ((10 ** 6, 10 ** 6), (300, 500)):
+        monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket_tokens)
+        monkeypatch.setattr(language_model, "CHUNK_TOKENS", chunk_tokens)
+        rows = language_model.score_texts(docs, "doc_id", "text", F.col("doc_id") % 5 != 1).collect()
+        scores.append({r.id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in rows})
+    assert len(scores[0]) == len(scores[1]) == 150
+    assert all(scores[1][i] == pytest.approx(scores[0][i], abs=1e-6) for i in range(150))
+
+
+def test_pairs_are_sent_in_few_bytes(spark):
+    rng = random.Random(9)
+    texts = documents(spark, [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(500)) for _ in range(100)])
+    vocabulary, others = language_model.learn_words(language_model.count_words(texts.select("text", F.lit(True))), 100_000)
+    rows = language_model.deal_out(texts.select("doc_id", "doc_id", "text", F.lit(True)).coalesce(1), texts.schema["doc_id"].dataType,
+                                   spark.sparkContext.broadcast(vars(vocabulary))).collect()
+    assert others is None and sum(r.n for r in rows) == 50_100
+    assert sum(len(r.text) + len(r.before) + len(r.word) for r in rows) < 6 * 50_100
+
+
 def test_scores_of_odd_texts_are_finite(spark, odd):
     docs, texts = odd
     for training in (F.lit(True), F.lit(False)):
